@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators import cleaning
+from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
-from tillstar.plans import reports
+from tillstar.plans import customers, master, reports
 from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, joined_lines, load_warehouse as _load,
-                                      upsert_dimension)
+                                      sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
-from tillstar.sources.extracts import read_customers, read_pos_transactions, read_products
+from tillstar.sources.extracts import (SCHEMAS, read_customers, read_extract, read_pos_transactions,
+                                       read_product_updates, read_products)
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,3 +150,118 @@ def yearly_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_revenue_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_revenue_spikes(_fact(spark, source_dir))
+
+
+# Customer and store analytics
+
+def _fact_with_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    joined = joined_lines(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                          read_products(spark, source_dir), keep_extra=("gender",))
+    return joined.select(F.to_date("order_time").alias("order_date"), "customer_id", "gender",
+                         F.col("qty").alias("quantity"), sale_amount().alias("total_sale"))
+
+
+def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.revenue_by_customer(_fact(spark, source_dir))
+
+
+def top_customers_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.top_customers_per_store(_fact(spark, source_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.new_vs_returning_customers(_fact(spark, source_dir))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_rfm(_fact(spark, source_dir))
+
+
+def revenue_by_gender_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.revenue_by_gender_month(_fact_with_gender(spark, source_dir))
+
+
+def basket_size_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.basket_size_by_store_month(_fact(spark, source_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.hourly_sales_profile(_joined(spark, source_dir))
+
+
+def returns_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.returns_by_store_month(_fact(spark, source_dir))
+
+
+def yearly_store_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.yearly_store_growth(_fact(spark, source_dir))
+
+
+def store_revenue_rank_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.store_revenue_rank_by_quarter(_fact(spark, source_dir))
+
+
+def product_monthly_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.product_monthly_running_revenue(_fact(spark, source_dir))
+
+
+def supplier_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.supplier_revenue_share(_fact(spark, source_dir))
+
+
+# Data quality
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_columns({name: read_extract(spark, source_dir, name) for name in SCHEMAS})
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    joined = _joined(spark, source_dir)
+    tables = {"customer_data": (read_customers(spark, source_dir), "customer_id"),
+              "products_data": (read_products(spark, source_dir), "product_id")}
+    for dim in DIMENSIONS.values():
+        tables[dim.name] = (upsert_dimension(joined, dim), dim.key)
+    return quality.check_primary_keys(tables)
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    joined = _joined(spark, source_dir)
+    dims = {dim.key: (upsert_dimension(joined, dim), dim.key) for dim in DIMENSIONS.values()}
+    return quality.check_foreign_keys(_fact(spark, source_dir), dims)
+
+
+def orphan_transaction_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_transaction_keys(read_pos_transactions(spark, source_dir),
+                                           read_customers(spark, source_dir), read_products(spark, source_dir))
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_reconciliation(
+        cleaning.parse_transactions(read_pos_transactions(spark, source_dir)), read_customers(spark, source_dir),
+        cleaning.priced_products(cleaning.clean_product_master(read_products(spark, source_dir))))
+
+
+def order_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_date_conflicts(parse_transactions(spark, source_dir))
+
+
+def repeated_transaction_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_transaction_lines(read_pos_transactions(spark, source_dir))
+
+
+def master_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.master_conflicts(clean_product_master(spark, source_dir))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_summary(parse_transactions(spark, source_dir))
+
+
+# The product master over time
+
+def current_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.current_product_master(read_products(spark, source_dir), read_product_updates(spark, source_dir))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master.product_price_history(read_products(spark, source_dir), read_product_updates(spark, source_dir))

@@ -83,10 +83,12 @@ def fact_rows(joined: DataFrame) -> DataFrame:
         "store_id", "customer_id", "order_id", F.col("qty").alias("quantity"), amount.alias("total_sale"))
 
 
-def joined_lines(pos: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def joined_lines(pos: DataFrame, customers: DataFrame, products: DataFrame,
+                 keep_extra: tuple[str, ...] = ()) -> DataFrame:
     """The joined rows that become facts: valid lines x customers x validly priced products."""
     parsed = parse_transactions(pos)
-    return join_product_master(valid_lines(parsed), customers, priced_products(clean_product_master(products)))
+    return join_product_master(valid_lines(parsed), customers, priced_products(clean_product_master(products)),
+                               keep_extra)
 
 
 def fact_from_extracts(pos: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -305,9 +307,10 @@ DIM_ORDER_SQL = latest_dimension_sql("order_id", "order_date",
                                      "(SELECT *, CAST(order_time AS DATE) AS order_date FROM joined)")
 
 
-def over_load_steps(body: str) -> str:
-    """A complete SQL statement: the load steps and dimensions as CTEs, then ``body``."""
+def over_load_steps(body: str, extra_ctes: str = "") -> str:
+    """A complete SQL statement: the load steps, dimensions and ``extra_ctes`` as CTEs, then ``body``."""
     dims = ",\n".join(f"{name} AS ({sql})" for name, sql in (
         ("dim_product", DIM_PRODUCT_SQL), ("dim_customer", DIM_CUSTOMER_SQL), ("dim_supplier", DIM_SUPPLIER_SQL),
         ("dim_store", DIM_STORE_SQL), ("dim_order", DIM_ORDER_SQL)))
-    return "WITH " + LOAD_STEPS_SQL.strip() + ",\n" + dims + "\n" + body
+    extra = (",\n" + extra_ctes.strip()) if extra_ctes.strip() else ""
+    return "WITH " + LOAD_STEPS_SQL.strip() + ",\n" + dims + extra + "\n" + body
