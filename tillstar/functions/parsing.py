@@ -22,32 +22,34 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _parts(text: Column) -> Column:
+    """The digit groups of a sale time, split once on its separators."""
+    return F.split(text, "[-/ :]")
 
 
-def _time_from(text: Column, pattern: str, order: tuple[int, int, int, int, int], seconds) -> Column:
-    year, month, day, hour, minute = (_part(text, pattern, i) for i in order)
+def _part(parts: Column, idx: int) -> Column:
+    return F.element_at(parts, idx).try_cast("int")
+
+
+def _make_time(year, month, day, hour, minute, second) -> Column:
     # try_make_timestamp_ntz gives null for impossible calendar times
     # (30 February, month 13, hour 24), independent of the session time zone;
     # second 60 would roll over to the next minute, so it is refused here.
-    return F.when(seconds < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def parse_iso_time(text: Column) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz, else null."""
-    return F.when(
-        text.rlike(ISO_TIME_PATTERN),
-        _time_from(text, ISO_TIME_PATTERN, (1, 2, 3, 4, 5), _part(text, ISO_TIME_PATTERN, 6)),
-    )
+    p = _parts(text)
+    return F.when(text.rlike(ISO_TIME_PATTERN),
+                  _make_time(_part(p, 1), _part(p, 2), _part(p, 3), _part(p, 4), _part(p, 5), _part(p, 6)))
 
 
 def parse_slash_time(text: Column) -> Column:
     """Strict month-first ``M/d/yyyy H:mm`` text as timestamp_ntz, else null."""
-    return F.when(
-        text.rlike(SLASH_TIME_PATTERN),
-        _time_from(text, SLASH_TIME_PATTERN, (3, 1, 2, 4, 5), F.lit(0)),
-    )
+    p = _parts(text)
+    return F.when(text.rlike(SLASH_TIME_PATTERN),
+                  _make_time(_part(p, 3), _part(p, 1), _part(p, 2), _part(p, 4), _part(p, 5), F.lit(0)))
 
 
 def parse_order_time(text: Column) -> Column:
