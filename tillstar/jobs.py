@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
-from tillstar.plans import customers, master, reports
+from tillstar.plans import customers, declared_star, loads, master, reports
 from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, joined_lines, load_warehouse as _load,
                                       sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
@@ -265,3 +265,42 @@ def current_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return master.product_price_history(read_products(spark, source_dir), read_product_updates(spark, source_dir))
+
+
+# Further loads and the declared star
+
+def incremental_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.incremental_load(spark, read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                                  read_products(spark, source_dir), read_product_updates(spark, source_dir),
+                                  new_work_dir(spark, "warehouse"))
+
+
+def rebuild_fact_year(spark: SparkSession, source_dir: str, year: int = 2017) -> DataFrame:
+    """Load the warehouse, then rebuild one sale year of its facts from the extracts."""
+    target = new_work_dir(spark, "warehouse")
+    _load(spark, source_dir, target)
+    return loads.rebuild_fact_year(spark, read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                                   read_products(spark, source_dir), target, year)
+
+
+def build_time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return declared_star.build_time_dimension(_fact(spark, source_dir))
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str, start: int = 1000) -> DataFrame:
+    return declared_star.assign_surrogate_keys(_fact(spark, source_dir), "order_date", start)
+
+
+def build_declared_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    joined = joined_lines(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                          read_products(spark, source_dir), keep_extra=("gender",))
+    return declared_star.build_declared_star(spark, joined, new_work_dir(spark, "declared-star"))
+
+
+PAGE_ORDER = ["product_id", "product_name", "product_price", "supplier_id", "supplier_name", "store_id",
+              "store_name", "price_valid"]
+
+
+def page_products(spark: SparkSession, source_dir: str, offset: int = 20, size: int = 10) -> DataFrame:
+    clean = cleaning.clean_product_master(read_products(spark, source_dir)).select(*PAGE_ORDER)
+    return declared_star.page_rows(clean, PAGE_ORDER, offset, size)

@@ -212,10 +212,15 @@ class Warehouse:
 
 
 def load_extracts(spark: SparkSession, pos: DataFrame, customers: DataFrame, products: DataFrame,
-                  target_dir: str, batch_id: int = 0, run_no: int = 0) -> Warehouse:
-    """Load one batch of extracts into the warehouse at ``target_dir``."""
+                  target_dir: str, batch_id: int = 0, run_no: int = 0,
+                  clean_master: DataFrame | None = None) -> Warehouse:
+    """Load one batch of extracts into the warehouse at ``target_dir``.
+
+    ``clean_master`` (cleaned rows with ``price_valid``) replaces the cleaned
+    ``products`` as the master the lines join, e.g. a master as of a date.
+    """
     parsed = parse_transactions(pos)
-    clean = clean_product_master(products)
+    clean = clean_master if clean_master is not None else clean_product_master(products)
     joined = join_product_master(valid_lines(parsed), customers, priced_products(clean))
     wh = Warehouse(spark, target_dir)
     wh.write_batch(joined, batch_id, run_no, rejected=rejected_lines(parsed), bad_products=price_rejects(products))
