@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
-from tillstar.plans import customers, declared_star, loads, master, reports
+from tillstar.plans import approximate, baskets, customers, declared_star, loads, master, reports
 from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, joined_lines, load_warehouse as _load,
                                       sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
@@ -304,3 +304,33 @@ PAGE_ORDER = ["product_id", "product_name", "product_price", "supplier_id", "sup
 def page_products(spark: SparkSession, source_dir: str, offset: int = 20, size: int = 10) -> DataFrame:
     clean = cleaning.clean_product_master(read_products(spark, source_dir)).select(*PAGE_ORDER)
     return declared_star.page_rows(clean, PAGE_ORDER, offset, size)
+
+
+# Baskets, approximate aggregates and sampling
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_affinity(_fact(spark, source_dir))
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(_fact(spark, source_dir))
+
+
+def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_copurchase_components(spark, _fact(spark, source_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers(_fact(spark, source_dir))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_line_amount_quantiles(_fact(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_products(_fact(spark, source_dir))
+
+
+def sample_fact_by_store(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    return approximate.sample_fact_by_store(_fact(spark, source_dir), seed=seed)
