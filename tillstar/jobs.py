@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
-from tillstar.plans import approximate, baskets, customers, declared_star, loads, master, reports
+from tillstar.plans import approximate, baskets, customers, declared_star, loads, master, models, reports
 from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, joined_lines, load_warehouse as _load,
                                       sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
@@ -334,3 +334,21 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_fact_by_store(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
     return approximate.sample_fact_by_store(_fact(spark, source_dir), seed=seed)
+
+
+# Models
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(_fact(spark, source_dir))
+
+
+def store_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.store_revenue_forecast(_fact(spark, source_dir))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_demand_forecast(_fact(spark, source_dir))
+
+
+def line_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.line_anomaly_model(_fact(spark, source_dir))
