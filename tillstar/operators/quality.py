@@ -183,10 +183,13 @@ FROM pos_transactions GROUP BY ALL HAVING COUNT(DISTINCT seq) > 1
 """
 
 MASTER_CONFLICTS_SQL = """
-SELECT product_id, COUNT(*) AS rows, COUNT(DISTINCT product_name) AS names, COUNT(DISTINCT product_price) AS prices,
-       COUNT(DISTINCT supplier_id) AS suppliers, COUNT(DISTINCT store_id) AS stores
-FROM clean_products GROUP BY product_id
-HAVING COUNT(DISTINCT (product_name, product_price, supplier_id, supplier_name, store_id, store_name)) > 1
+SELECT c.product_id, COUNT(*) AS rows, COUNT(DISTINCT c.product_name) AS names,
+       COUNT(DISTINCT c.product_price) AS prices, COUNT(DISTINCT c.supplier_id) AS suppliers,
+       COUNT(DISTINCT c.store_id) AS stores
+FROM clean_products c
+JOIN (SELECT product_id FROM (SELECT DISTINCT * FROM clean_products) GROUP BY product_id HAVING COUNT(*) > 1) d
+  ON c.product_id = d.product_id
+GROUP BY c.product_id
 """
 
 QUARANTINE_SUMMARY_SQL = """
