@@ -22,34 +22,23 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _parts(text: Column) -> Column:
-    """The digit groups of a sale time, split once on its separators."""
-    return F.split(text, "[-/ :]")
-
-
-def _part(parts: Column, idx: int) -> Column:
-    return F.element_at(parts, idx).try_cast("int")
-
-
-def _make_time(year, month, day, hour, minute, second) -> Column:
-    # try_make_timestamp_ntz gives null for impossible calendar times
-    # (30 February, month 13, hour 24), independent of the session time zone;
-    # second 60 would roll over to the next minute, so it is refused here.
-    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+# Month-first text rewritten as ISO text for the cast (one or two digits are accepted).
+SLASH_TO_ISO = "$3-$1-$2 $4:$5:00"
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Strict ``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz, else null."""
-    p = _parts(text)
-    return F.when(text.rlike(ISO_TIME_PATTERN),
-                  _make_time(_part(p, 1), _part(p, 2), _part(p, 3), _part(p, 4), _part(p, 5), _part(p, 6)))
+    """Strict ``yyyy-MM-dd HH:mm:ss`` text as timestamp_ntz, else null.
+
+    The cast to timestamp_ntz rejects impossible calendar times (30 February,
+    hour 24, minute or second 60) and does not depend on the session time zone.
+    """
+    return F.when(text.rlike(ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_slash_time(text: Column) -> Column:
     """Strict month-first ``M/d/yyyy H:mm`` text as timestamp_ntz, else null."""
-    p = _parts(text)
-    return F.when(text.rlike(SLASH_TIME_PATTERN),
-                  _make_time(_part(p, 3), _part(p, 1), _part(p, 2), _part(p, 4), _part(p, 5), F.lit(0)))
+    iso = F.regexp_replace(text, SLASH_TIME_PATTERN, SLASH_TO_ISO)
+    return F.when(text.rlike(SLASH_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def parse_order_time(text: Column) -> Column:

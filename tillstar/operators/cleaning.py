@@ -23,13 +23,15 @@ def parse_transactions(pos: DataFrame) -> DataFrame:
     One output row per input row. ``reject_reason`` is null when both fields
     parse, else 'bad_date', 'bad_quantity' or 'bad_date_and_quantity'.
     """
-    typed = pos.select(
-        "order_id",
-        parse_order_time(F.col("order_ts")).alias("order_time"),
-        "product_id",
-        parse_quantity(F.col("quantity")).alias("qty"),
-        "customer_id", "time_id", "seq", "received_at",
-    )
+    # The two parsed fields come out of one generator step. A later filter on
+    # them (valid or rejected lines) then stays above it instead of being
+    # pushed into the scan with the whole parse inlined, which would parse
+    # every line twice and, for a source with few splits, before the rows
+    # are spread over the cores.
+    parsed = F.struct(parse_order_time(F.col("order_ts")).alias("order_time"),
+                      parse_quantity(F.col("quantity")).alias("qty"))
+    typed = pos.select("order_id", "product_id", "customer_id", "time_id", "seq", "received_at",
+                       F.inline(F.array(parsed)))
     bad_date = F.col("order_time").isNull()
     bad_qty = F.col("qty").isNull()
     reason = (F.when(bad_date & bad_qty, F.lit("bad_date_and_quantity"))

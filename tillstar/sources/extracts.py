@@ -50,13 +50,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Deal the rows round-robin over all cores when the files give fewer splits than cores.
+
+    A large extract arrives as many files and row groups and is left as it is;
+    a single-row-group file would otherwise be cleaned by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one extract from ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_pos_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return read_extract(spark, root, "pos_transactions")
+    return spread_small_input(read_extract(spark, root, "pos_transactions"))
 
 
 def read_customers(spark: SparkSession, root: str) -> DataFrame:
