@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
 from tillstar.plans import approximate, baskets, customers, declared_star, loads, master, models, reports
-from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, joined_lines, load_warehouse as _load,
-                                      sale_amount, upsert_dimension)
+from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, fact_rows, joined_lines,
+                                      load_warehouse as _load, sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
 from tillstar.sources.extracts import (SCHEMAS, read_customers, read_extract, read_pos_transactions,
                                        read_product_updates, read_products)
@@ -31,6 +31,13 @@ def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
                         read_products(spark, source_dir))
 
 
+def _staged_joined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The joined rows written once to the shared folder and read back, for jobs that read them several times."""
+    path = new_work_dir(spark, "joined")
+    _joined(spark, source_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _dim(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     return upsert_dimension(_joined(spark, source_dir), DIMENSIONS[kind])
 
@@ -134,9 +141,9 @@ def top_products_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def supplier_contribution_named(spark: SparkSession, source_dir: str) -> DataFrame:
-    joined = _joined(spark, source_dir)
+    joined = _staged_joined(spark, source_dir)
     return reports.supplier_contribution_named(
-        _fact(spark, source_dir), upsert_dimension(joined, DIMENSIONS["product"]),
+        fact_rows(joined), upsert_dimension(joined, DIMENSIONS["product"]),
         upsert_dimension(joined, DIMENSIONS["supplier"]), upsert_dimension(joined, DIMENSIONS["store"]))
 
 
@@ -216,7 +223,7 @@ def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    joined = _joined(spark, source_dir)
+    joined = _staged_joined(spark, source_dir)
     tables = {"customer_data": (read_customers(spark, source_dir), "customer_id"),
               "products_data": (read_products(spark, source_dir), "product_id")}
     for dim in DIMENSIONS.values():
@@ -225,9 +232,9 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    joined = _joined(spark, source_dir)
+    joined = _staged_joined(spark, source_dir)
     dims = {dim.key: (upsert_dimension(joined, dim), dim.key) for dim in DIMENSIONS.values()}
-    return quality.check_foreign_keys(_fact(spark, source_dir), dims)
+    return quality.check_foreign_keys(fact_rows(joined), dims)
 
 
 def orphan_transaction_keys(spark: SparkSession, source_dir: str) -> DataFrame:

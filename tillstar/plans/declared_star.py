@@ -78,7 +78,13 @@ def declared_star(joined: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_declared_star(spark: SparkSession, joined: DataFrame, target_dir: str) -> DataFrame:
-    """Write the six declared tables below ``target_dir`` and return SalesFact read back."""
+    """Write the six declared tables below ``target_dir`` and return SalesFact read back.
+
+    The joined rows are written once first, so the six tables read files
+    instead of each repeating the load joins.
+    """
+    joined.write.mode("overwrite").parquet(f"{target_dir}/staging_joined")
+    joined = spark.read.parquet(f"{target_dir}/staging_joined")
     for name, df in declared_star(joined).items():
         df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
     return spark.read.parquet(f"{target_dir}/SalesFact")
