@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on: UTC so that zone-less sale times never shift,
 # AQE for runtime re-planning (partition coalescing, skew-join splitting,
 # broadcast conversion only when a side's measured size is below the
-# threshold), and dynamic partition overwrite so a replayed batch replaces
-# exactly its own partitions.
+# threshold), dynamic partition overwrite so a replayed batch replaces
+# exactly its own partitions, and RocksDB for streaming state, which keeps
+# large state (every arrival number seen by the redelivery dedupe) on local
+# disk instead of executor memory.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
