@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
-from tillstar.plans import approximate, baskets, customers, declared_star, loads, master, models, reports
+from tillstar.plans import (approximate, baskets, customers, declared_star, loads, master, models, pricing,
+                            reports)
 from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, fact_rows, joined_lines,
                                       load_warehouse as _load, sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
@@ -359,3 +360,8 @@ def product_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def line_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.line_anomaly_model(_fact(spark, source_dir))
+
+
+def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_change_impact(_fact(spark, source_dir), read_products(spark, source_dir),
+                                       read_product_updates(spark, source_dir))
