@@ -16,7 +16,7 @@ from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
 from tillstar.plans import (approximate, baskets, customers, declared_star, loads, master, models, pricing,
                             reports)
-from tillstar.plans.warehouse import (DIMENSIONS, fact_from_sources, fact_rows, joined_lines,
+from tillstar.plans.warehouse import (DIMENSIONS, Warehouse, fact_from_sources, fact_rows, joined_lines,
                                       load_warehouse as _load, sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
 from tillstar.sources.extracts import (SCHEMAS, read_customers, read_extract, read_pos_transactions,
@@ -43,50 +43,79 @@ def _dim(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     return upsert_dimension(_joined(spark, source_dir), DIMENSIONS[kind])
 
 
+def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result as a table in a new folder under the shared root and read it back."""
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Cleaning and loading
 
-def parse_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.parse_transactions(read_pos_transactions(spark, source_dir))
 
 
+def parse_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write typed valid lines and the quarantine of unparsable lines; return both together."""
+    parsed = _parsed(spark, source_dir)
+    lines = _store(spark, cleaning.valid_lines(parsed), "typed-lines")
+    quarantine = _store(spark, cleaning.rejected_lines(parsed), "quarantine-lines")
+    return lines.unionByName(quarantine)
+
+
 def clean_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_product_master(read_products(spark, source_dir))
+    """Write the cleaned product master and the report of rows whose price does not read."""
+    products = read_products(spark, source_dir)
+    _store(spark, cleaning.price_rejects(products), "price-rejects")
+    return _store(spark, cleaning.clean_product_master(products), "clean-products")
 
 
 def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _enrich(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir))
+    """Write the enriched transactions table and return it read back."""
+    return _store(spark, _enrich(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir)),
+                  "enriched-transactions")
 
 
 def normalize_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.normalize_order_dates(enrich_transactions(spark, source_dir))
+    """Write the enriched transactions with month-first times rewritten, and return it read back."""
+    enriched = _enrich(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir))
+    return _store(spark, cleaning.normalize_order_dates(enriched), "enriched-normalized")
 
 
 def join_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return _joined(spark, source_dir)
 
 
+def _upsert(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    """Upsert one dimension of a new warehouse with the joined rows and return it as stored."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.write_dimension(_joined(spark, source_dir), kind, batch_id=0)
+    return wh.dimension(kind)
+
+
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, new_work_dir(spark, "warehouse"))
 
 
 def upsert_product_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dim(spark, source_dir, "product")
+    return _upsert(spark, source_dir, "product")
 
 
 def upsert_customer_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dim(spark, source_dir, "customer")
+    return _upsert(spark, source_dir, "customer")
 
 
 def upsert_supplier_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dim(spark, source_dir, "supplier")
+    return _upsert(spark, source_dir, "supplier")
 
 
 def upsert_store_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dim(spark, source_dir, "store")
+    return _upsert(spark, source_dir, "store")
 
 
 def upsert_order_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dim(spark, source_dir, "order")
+    return _upsert(spark, source_dir, "order")
 
 
 # The ten reports
@@ -250,7 +279,7 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_date_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.order_date_conflicts(parse_transactions(spark, source_dir))
+    return quality.order_date_conflicts(_parsed(spark, source_dir))
 
 
 def repeated_transaction_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,17 +287,19 @@ def repeated_transaction_lines(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def master_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.master_conflicts(clean_product_master(spark, source_dir))
+    return quality.master_conflicts(cleaning.clean_product_master(read_products(spark, source_dir)))
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_summary(parse_transactions(spark, source_dir))
+    return quality.quarantine_summary(_parsed(spark, source_dir))
 
 
 # The product master over time
 
 def current_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return master.current_product_master(read_products(spark, source_dir), read_product_updates(spark, source_dir))
+    """Write the merged master and return it read back."""
+    merged = master.current_product_master(read_products(spark, source_dir), read_product_updates(spark, source_dir))
+    return _store(spark, merged, "current-products")
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:

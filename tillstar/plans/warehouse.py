@@ -139,11 +139,16 @@ class Warehouse:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def write_dimension(self, joined: DataFrame, kind: str, batch_id: int, run_no: int = 0) -> None:
+        """Upsert one dimension with a batch's joined rows (its own partition, replaced on replay)."""
+        dim = DIMENSIONS[kind]
+        (dimension_candidates(joined, dim, run_no)
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(self.path(dim.name)))
+
     def write_dimensions(self, joined: DataFrame, batch_id: int, run_no: int = 0) -> None:
-        for dim in DIMENSIONS.values():
-            (dimension_candidates(joined, dim, run_no)
-             .withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.path(dim.name)))
+        for kind in DIMENSIONS:
+            self.write_dimension(joined, kind, batch_id, run_no)
 
     def write_facts(self, facts: DataFrame, batch_id: int) -> None:
         (facts.withColumn("sale_year", F.year("order_date")).withColumn("batch_id", F.lit(batch_id))
