@@ -144,3 +144,10 @@ def test_sample_size_per_store(spark, sf_dir, fact_rows):
         assert abs(got.get(store, 0) - mean) <= 4 * math.sqrt(mean * 0.99) + 1
     again = jobs.sample_fact_by_store(spark, sf_dir, seed=11).collect()
     assert_same_rows(sample, again, "same seed")
+
+
+def test_pair_lift_matches_sql(spark, sf_dir, duck_factory):
+    actual = jobs.basket_pair_lift(spark, sf_dir).collect()
+    expected = duck_factory(sf_dir).execute(over_load_steps(baskets.BASKET_PAIR_LIFT_SQL)).fetchall()
+    assert len(expected) > 0
+    assert_same_rows(actual, expected, "lift")

@@ -54,3 +54,27 @@ def test_profile_matches_pandas(spark, small_dir):
             assert r.row_count == len(pdf)
             assert r.null_count == int(pdf[col].isna().sum())
             assert r.distinct_count == int(pdf[col].dropna().nunique())
+
+
+def test_name_variants_against_python(spark, sf_dir):
+    import re
+    import unicodedata
+    from collections import defaultdict
+    pdf = pd.read_parquet(os.path.join(sf_dir, "customer_data.parquet"))
+    names, keys = defaultdict(set), defaultdict(set)
+    for cid, name in zip(pdf.customer_id, pdf.customer_name):
+        if isinstance(name, str):
+            names[cid].add(name)
+            keys[cid].add(re.sub(r"\s+", " ", unicodedata.normalize("NFC", name).lower()).strip())
+    expected = [(c, len(n), len(keys[c]), "cosmetic" if len(keys[c]) == 1 else "conflict")
+                for c, n in names.items() if len(n) > 1]
+    actual = jobs.customer_name_variants(spark, sf_dir).collect()
+    assert len(expected) > 0
+    assert_same_rows(actual, expected, "variants")
+
+
+def test_name_key_folds_composed_and_decomposed_forms(spark):
+    # Made-up names: the same name typed with a composed and a decomposed accent, odd case and spaces.
+    df = spark.createDataFrame([("Crème  Dorée",), ("crème dorée ",)], "n string")
+    keys = {r.k for r in df.select(quality.name_key(df.n).alias("k")).collect()}
+    assert keys == {"crème dorée"}

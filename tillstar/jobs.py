@@ -396,3 +396,11 @@ def line_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.price_change_impact(_fact(spark, source_dir), read_products(spark, source_dir),
                                        read_product_updates(spark, source_dir))
+
+
+def basket_pair_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.basket_pair_lift(_fact(spark, source_dir))
+
+
+def customer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customer_name_variants(read_customers(spark, source_dir))

@@ -5,8 +5,12 @@ Each report is one or two aggregations; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.functions.calendar import month_start
 
@@ -135,6 +139,31 @@ def master_conflicts(clean_products: DataFrame) -> DataFrame:
             .drop("_distinct_rows"))
 
 
+@F.pandas_udf(T.StringType())
+def _nfc(names: pd.Series) -> pd.Series:
+    """Unicode NFC form, so composed and decomposed accents compare equal (Arrow batches, not row by row)."""
+    return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+
+
+def name_key(name: Column) -> Column:
+    """A name reduced for comparison: NFC form, lower case, runs of white space as one space, trimmed."""
+    return F.trim(F.regexp_replace(F.lower(_nfc(name)), r"\s+", " "))
+
+
+def customer_name_variants(customers: DataFrame) -> DataFrame:
+    """Customer ids listed with more than one name, and whether the names differ only cosmetically.
+
+    'cosmetic' when all the id's names agree after Unicode normalisation, case
+    folding and white-space clean-up; 'conflict' when they still differ.
+    """
+    named = customers.where(F.col("customer_name").isNotNull()).select(
+        "customer_id", "customer_name", name_key(F.col("customer_name")).alias("key"))
+    out = (named.groupBy("customer_id")
+           .agg(F.countDistinct("customer_name").alias("names"), F.countDistinct("key").alias("distinct_keys"))
+           .where(F.col("names") > 1))
+    return out.withColumn("kind", F.when(F.col("distinct_keys") == 1, F.lit("cosmetic")).otherwise(F.lit("conflict")))
+
+
 def quarantine_summary(parsed: DataFrame) -> DataFrame:
     """Set-aside lines per reason and arrival month."""
     rejected = parsed.where(F.col("reject_reason").isNotNull())
@@ -205,3 +234,12 @@ UNION ALL
 SELECT 'products_data', product_id, COUNT(*) FROM products_data
 GROUP BY product_id HAVING product_id IS NULL OR COUNT(*) > 1
 """
+
+CUSTOMER_NAME_VARIANTS_SQL = r"""
+SELECT customer_id, COUNT(DISTINCT customer_name) AS names,
+       COUNT(DISTINCT trim(regexp_replace(lower(nfc_normalize(customer_name)), '\s+', ' ', 'g'))) AS distinct_keys,
+       CASE WHEN COUNT(DISTINCT trim(regexp_replace(lower(nfc_normalize(customer_name)), '\s+', ' ', 'g'))) = 1
+            THEN 'cosmetic' ELSE 'conflict' END AS kind
+FROM customer_data WHERE customer_name IS NOT NULL
+GROUP BY customer_id HAVING COUNT(DISTINCT customer_name) > 1
+"""

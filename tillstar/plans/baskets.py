@@ -163,3 +163,42 @@ SELECT items, orders FROM (
   GROUP BY ALL)
 WHERE orders >= 0.005 * (SELECT COUNT(DISTINCT order_id) FROM fact)
 """
+
+
+PAIR_LIFT_MIN_SHARE = 0.001
+
+
+def basket_pair_lift(fact: DataFrame, min_share: float = PAIR_LIFT_MIN_SHARE) -> DataFrame:
+    """Product pairs in at least ``min_share`` of orders, with lift and confidence in both directions.
+
+    lift = orders_together x orders / (orders with a x orders with b): above 1
+    the pair sells together more often than chance, which raw pair counts hide
+    behind the best-selling products.
+    """
+    basket_items = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    n_orders = basket_items.select("order_id").distinct().count()
+    min_orders = max(2, math.ceil(min_share * n_orders - 1e-9))
+    support = item_support(basket_items)
+    pairs = _pairs(basket_items, min_orders, support)
+    a = support.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
+    b = support.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
+    return (pairs.join(a, "product_a").join(b, "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * F.lit(float(n_orders))
+                     / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+                    (F.col("orders_together") / F.col("orders_a")).alias("confidence_a_to_b"),
+                    (F.col("orders_together") / F.col("orders_b")).alias("confidence_b_to_a")))
+
+
+BASKET_PAIR_LIFT_SQL = """
+SELECT p.a AS product_a, p.b AS product_b, p.n AS orders_together, sa.n AS orders_a, sb.n AS orders_b,
+       p.n * (SELECT COUNT(DISTINCT order_id) FROM fact) / (sa.n * sb.n) AS lift,
+       p.n / sa.n AS confidence_a_to_b, p.n / sb.n AS confidence_b_to_a
+FROM (SELECT x.product_id AS a, y.product_id AS b, COUNT(*) AS n
+      FROM (SELECT DISTINCT order_id, product_id FROM fact) x
+      JOIN (SELECT DISTINCT order_id, product_id FROM fact) y ON x.order_id = y.order_id AND x.product_id < y.product_id
+      GROUP BY ALL) p
+JOIN (SELECT product_id, COUNT(DISTINCT order_id) AS n FROM fact GROUP BY ALL) sa ON p.a = sa.product_id
+JOIN (SELECT product_id, COUNT(DISTINCT order_id) AS n FROM fact GROUP BY ALL) sb ON p.b = sb.product_id
+WHERE p.n >= GREATEST(2, CEIL(0.001 * (SELECT COUNT(DISTINCT order_id) FROM fact)))
+"""
