@@ -11,7 +11,6 @@ product) across tasks. Null keys never match.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 ENRICHED_COLUMNS = ["order_id", "order_ts", "product_id", "quantity", "customer_id", "customer_name",
                     "gender", "time_id", "seq", "received_at"]
