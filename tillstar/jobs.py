@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
 from tillstar.plans import (approximate, baskets, customers, declared_star, loads, master, models, pricing,
-                            reports)
+                            reports, restatement)
 from tillstar.plans.warehouse import (DIMENSIONS, Warehouse, fact_from_sources, fact_rows, joined_lines,
                                       load_warehouse as _load, sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
@@ -404,3 +404,9 @@ def basket_pair_lift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.customer_name_variants(read_customers(spark, source_dir))
+
+
+def late_line_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    joined = joined_lines(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                          read_products(spark, source_dir), keep_extra=("received_at",))
+    return restatement.late_line_restatement(joined)
