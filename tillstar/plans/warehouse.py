@@ -165,12 +165,12 @@ class Warehouse:
 
         The six table writes then read the staged files instead of repeating
         both joins, and a lost executor re-reads files rather than recomputing
-        the join lineage.
+        the join lineage. Each batch has its own folder, so a long-running
+        stream never lists earlier batches' files, and a replay replaces it.
         """
-        table = self.path("staging_joined")
-        (joined.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(table))
-        return self.spark.read.parquet(table).where(F.col("batch_id") == batch_id).drop("batch_id")
+        path = f"{self.path('staging_joined')}/batch_id={batch_id}"
+        joined.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def write_batch(self, joined: DataFrame, batch_id: int, run_no: int = 0,
                     rejected: DataFrame | None = None, bad_products: DataFrame | None = None) -> None:
