@@ -19,6 +19,7 @@ facts; a rerun of the batch completes and replaces both.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -147,8 +148,11 @@ class Warehouse:
          .write.mode("overwrite").partitionBy("batch_id").parquet(self.path(dim.name)))
 
     def write_dimensions(self, joined: DataFrame, batch_id: int, run_no: int = 0) -> None:
-        for kind in DIMENSIONS:
-            self.write_dimension(joined, kind, batch_id, run_no)
+        """Upsert all five dimensions; the writes are independent, so they run as concurrent jobs."""
+        with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+            futures = [pool.submit(self.write_dimension, joined, kind, batch_id, run_no) for kind in DIMENSIONS]
+            for future in futures:
+                future.result()
 
     def write_facts(self, facts: DataFrame, batch_id: int) -> None:
         (facts.withColumn("sale_year", F.year("order_date")).withColumn("batch_id", F.lit(batch_id))
@@ -174,9 +178,11 @@ class Warehouse:
 
     def write_batch(self, joined: DataFrame, batch_id: int, run_no: int = 0,
                     rejected: DataFrame | None = None, bad_products: DataFrame | None = None) -> None:
-        """Write one batch: quarantine, then dimensions, then facts (facts last)."""
-        self.write_quarantine(rejected, bad_products, batch_id)
-        staged = self.stage(joined, batch_id)
+        """Write one batch: quarantine and staged join (concurrently), then dimensions, then facts."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            quarantine = pool.submit(self.write_quarantine, rejected, bad_products, batch_id)
+            staged = self.stage(joined, batch_id)
+            quarantine.result()
         self.write_dimensions(staged, batch_id, run_no)
         self.write_facts(fact_rows(staged), batch_id)
 
