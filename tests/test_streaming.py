@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql.utils import StreamingQueryException
 
+from tillstar.operators.cleaning import parse_transactions
 from tillstar.plans.warehouse import Warehouse, fact_from_extracts
 from tillstar.sources.extracts import CUSTOMER_DATA, POS_TRANSACTIONS, PRODUCT_UPDATES, PRODUCTS_DATA
 from tillstar.streaming import feed
@@ -124,3 +125,22 @@ def test_dedupe_keeps_one_row_per_arrival_number(spark, tmp_dir):
     feed.stream_dedupe_redelivered(spark, flat, os.path.join(tmp_dir, "ckpt"), out)
     rows = spark.read.parquet(out).collect()
     assert sorted(r.seq for r in rows) == list(range(1, 15))
+
+
+def test_loads_do_not_depend_on_session_overwrite_mode_or_zone(spark, tmp_dir, masters):
+    customers, products = masters
+    landing = _land(spark, tmp_dir, [(1, 5), (6, 10), (11, 14)])
+    ckpt, target = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "wh")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.sources.partitionOverwriteMode", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        feed.stream_load_warehouse(spark, landing, customers, products, ckpt, target)
+        facts = Warehouse(spark, target).fact().collect()
+        assert len(facts) == 11 and round(_revenue(facts), 2) == 211.00
+        assert Warehouse(spark, target).dimension("product").count() == 4
+        counts = feed.late_line_counts(parse_transactions(_lines(spark))).collect()
+        assert sum(r.lines for r in counts) == len(LINES)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)

@@ -145,7 +145,8 @@ class Warehouse:
         dim = DIMENSIONS[kind]
         (dimension_candidates(joined, dim, run_no)
          .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.path(dim.name)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path(dim.name)))
 
     def write_dimensions(self, joined: DataFrame, batch_id: int, run_no: int = 0) -> None:
         """Upsert all five dimensions; the writes are independent, so they run as concurrent jobs."""
@@ -156,13 +157,15 @@ class Warehouse:
 
     def write_facts(self, facts: DataFrame, batch_id: int) -> None:
         (facts.withColumn("sale_year", F.year("order_date")).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("sale_year", "batch_id").parquet(self.path("fact_sales")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("sale_year", "batch_id").parquet(self.path("fact_sales")))
 
     def write_quarantine(self, lines: DataFrame | None, products: DataFrame | None, batch_id: int) -> None:
         for table, rows in (("quarantine_lines", lines), ("quarantine_products", products)):
             if rows is not None:
                 (rows.withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").partitionBy("batch_id").parquet(self.path(table)))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(self.path(table)))
 
     def stage(self, joined: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's joined rows once and read them back.

@@ -221,8 +221,8 @@ LATE_LINE_VALUES = ["lines", "late_lines", "unparsed_lines", "max_delay_hours"]
 
 def late_line_counts(parsed: DataFrame) -> DataFrame:
     """Per arrival day: all lines, lines arriving over 24 hours after the sale, unparsed lines, longest delay."""
-    delay_seconds = F.unix_timestamp(F.col("received_at").cast("timestamp")) - \
-        F.unix_timestamp(F.col("order_time").cast("timestamp"))
+    # Both times carry no zone; the difference is taken without converting them.
+    delay_seconds = F.timestamp_diff("SECOND", F.col("order_time"), F.col("received_at"))
     late = F.col("received_at") > F.col("order_time") + F.expr("INTERVAL 24 HOURS")
     return (parsed.groupBy(F.to_date("received_at").alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(late, 1)).alias("late_lines"),
