@@ -78,3 +78,14 @@ def test_name_key_folds_composed_and_decomposed_forms(spark):
     df = spark.createDataFrame([("Crème  Dorée",), ("crème dorée ",)], "n string")
     keys = {r.k for r in df.select(quality.name_key(df.n).alias("k")).collect()}
     assert keys == {"crème dorée"}
+
+
+def test_count_smaller_against_brute_force(spark):
+    from tillstar.operators.ranking import count_smaller
+    # Made-up values with heavy ties, a null and negatives, spread over several partitions.
+    values = [5] * 40 + [1, 2, 2, 3, -7, 100, 100, 8] + list(range(10, 60)) + [None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long").repartition(5)
+    out = {r.id: r.less for r in count_smaller(df, "v", "less", ranges=8).collect()}
+    for i, v in enumerate(values):
+        expected = None if v is None else sum(1 for w in values if w is not None and w < v)
+        assert out[i] == expected

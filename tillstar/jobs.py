@@ -157,10 +157,10 @@ def sale_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_quarterly_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the fact, define the named view over the stored fact and read it."""
-    target = new_work_dir(spark, "warehouse")
-    _load(spark, source_dir, target)
-    name = reports.define_store_quarterly_sales_view(spark, f"{target}/fact_sales")
+    """Store the fact table, define the named view over it and read the view."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.write_facts(_fact(spark, source_dir), batch_id=0)
+    name = reports.define_store_quarterly_sales_view(spark, wh.path("fact_sales"))
     return spark.table(name)
 
 
