@@ -36,3 +36,13 @@ def test_year_filter_reaches_the_stored_fact_scan(spark, small_dir, tmp_dir):
 def test_hot_keys_are_pre_aggregated_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.supplier_contribution(spark, small_dir))
     assert "partial_sum" in plan
+
+
+def test_year_partitions_are_pruned(spark, small_dir, tmp_dir):
+    load_warehouse(spark, small_dir, tmp_dir)
+    wh = Warehouse(spark, tmp_dir)
+    plan = _plan(reports.store_quarterly_growth(wh.fact(years=[2017])))
+    assert "PartitionFilters: [isnotnull(sale_year" in plan and "sale_year" in plan
+    full = reports.store_quarterly_growth(wh.fact()).collect()
+    pruned = reports.store_quarterly_growth(wh.fact(years=[2017])).collect()
+    assert full == pruned

@@ -189,8 +189,12 @@ class Warehouse:
         self.write_dimensions(staged, batch_id, run_no)
         self.write_facts(fact_rows(staged), batch_id)
 
-    def fact(self) -> DataFrame:
-        return self._read("fact_sales", FACT_SCHEMA).select(*FACT_COLUMNS)
+    def fact(self, years: list[int] | None = None) -> DataFrame:
+        """The stored fact rows; with ``years``, only those sale-year partitions are listed and read."""
+        stored = self._read("fact_sales", FACT_SCHEMA)
+        if years is not None and "sale_year" in stored.columns:
+            stored = stored.where(F.col("sale_year").isin(list(years)))
+        return stored.select(*FACT_COLUMNS)
 
     def fact_with_partitions(self) -> DataFrame:
         return self._read("fact_sales")
