@@ -50,15 +50,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Deal the rows round-robin over all cores when the files give fewer splits than cores.
+def spread_small_input(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread the rows over all cores when the files give fewer splits than cores.
 
     A large extract arrives as many files and row groups and is left as it is;
-    a single-row-group file would otherwise be cleaned by one task.
+    a single-row-group file would otherwise be cleaned by one task. Hashing on
+    a near-unique ``key`` balances the rows and, unlike a round-robin deal,
+    needs no sort to stay deterministic when a task is retried.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key else df.repartition(cores)
     return df
 
 
@@ -68,7 +70,7 @@ def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_pos_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_input(read_extract(spark, root, "pos_transactions"))
+    return spread_small_input(read_extract(spark, root, "pos_transactions"), key="seq")
 
 
 def read_customers(spark: SparkSession, root: str) -> DataFrame:
