@@ -28,36 +28,39 @@ def item_support(basket_items: DataFrame) -> DataFrame:
     return basket_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def _pairs(basket_items: DataFrame, min_orders: int, support: DataFrame | None = None) -> DataFrame:
-    """Counts of product pairs a < b in at least ``min_orders`` orders (exact for those pairs)."""
-    support = item_support(basket_items) if support is None else support
-    frequent = support.where(F.col("orders") >= min_orders).select("product_id")
-    kept = basket_items.join(frequent, "product_id", "left_semi")
+def _pair_counts(basket_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders containing each pair a < b of the given products (exact for those pairs)."""
+    kept = basket_items.join(products.select("product_id"), "product_id", "left_semi")
     left = kept.select("order_id", F.col("product_id").alias("product_a"))
     right = kept.select("order_id", F.col("product_id").alias("product_b"))
     return (left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-            .where(F.col("orders_together") >= min_orders))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
 
 
-def product_affinity(fact: DataFrame, k: int = 5) -> DataFrame:
+def _pairs(basket_items: DataFrame, min_orders: int, support: DataFrame | None = None) -> DataFrame:
+    """Counts of product pairs a < b in at least ``min_orders`` orders (exact for those pairs)."""
+    support = item_support(basket_items) if support is None else support
+    frequent = support.where(F.col("orders") >= min_orders)
+    return _pair_counts(basket_items, frequent).where(F.col("orders_together") >= min_orders)
+
+
+def product_affinity(fact: DataFrame, k: int = 5, seed_products: int = 50) -> DataFrame:
     """The k product pairs bought together in the most orders (ties by product ids ascending).
 
-    Pairs are counted only among products with at least T orders. If at
-    least k pairs reach T, they contain the true top k, because no pair
-    outside them can reach T; otherwise T is halved and the count repeated.
-    T starts at the support of the (10k)-th most frequent product.
+    Two bounded passes instead of counting every pair of every basket. First,
+    pairs among the ``seed_products`` best-selling products are counted; the
+    k-th largest of those counts is a threshold T that at least k pairs reach.
+    Every pair of the true top k therefore has at least T orders, and so has
+    each of its products, so the second pass counts pairs only among products
+    with at least T orders and is exact.
     """
     basket_items = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
     support = item_support(basket_items).persist(StorageLevel.MEMORY_AND_DISK)
-    top_supports = [r.orders for r in support.orderBy(F.desc("orders")).limit(10 * k).collect()]
-    threshold = max(1, top_supports[-1] if top_supports else 1)
-    while True:
-        pairs = _pairs(basket_items, threshold, support).persist(StorageLevel.MEMORY_AND_DISK)
-        if threshold == 1 or pairs.count() >= k:
-            break
-        pairs.unpersist()
-        threshold = max(1, threshold // 2)
+    seeds = support.orderBy(F.desc("orders"), "product_id").limit(seed_products)
+    kth = (_pair_counts(basket_items, seeds).orderBy(F.desc("orders_together"))
+           .offset(k - 1).limit(1).collect())
+    threshold = kth[0].orders_together if kth else 1
+    pairs = _pairs(basket_items, threshold, support)
     return pairs.orderBy(F.desc("orders_together"), "product_a", "product_b").limit(k)
 
 
