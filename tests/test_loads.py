@@ -89,3 +89,22 @@ def test_pages_cover_the_table_once(spark, small_dir):
     for offset in range(0, n, 40):
         seen.extend(declared_star.page_rows(clean, jobs.PAGE_ORDER, offset, 40).collect())
     assert_same_rows(seen, clean.collect(), "pages")
+
+
+def test_load_writes_every_table(spark, sf_dir, tmp_dir, duck_factory):
+    facts = warehouse.load_warehouse(spark, sf_dir, tmp_dir)
+    wh = warehouse.Warehouse(spark, tmp_dir)
+    con = duck_factory(sf_dir)
+    for kind, sql in (("product", warehouse.DIM_PRODUCT_SQL), ("customer", warehouse.DIM_CUSTOMER_SQL),
+                      ("supplier", warehouse.DIM_SUPPLIER_SQL), ("store", warehouse.DIM_STORE_SQL),
+                      ("order", warehouse.DIM_ORDER_SQL)):
+        dim = wh.dimension(kind)
+        key = warehouse.DIMENSIONS[kind].key
+        assert dim.count() == dim.select(key).distinct().count()
+        assert_same_rows(dim.collect(), con.execute(over_load_steps(sql)).fetchall(), kind)
+    rejected = con.execute(over_load_steps("SELECT COUNT(*) FROM typed WHERE reject_reason IS NOT NULL")).fetchone()[0]
+    assert wh.quarantine_lines().count() == rejected > 0
+    bad = spark.read.parquet(wh.path("quarantine_products")).collect()
+    assert bad and all(r.reject_reason == "bad_price" for r in bad)
+    years = {r.sale_year for r in wh.fact_with_partitions().select("sale_year").distinct().collect()}
+    assert years == {r.order_date.year for r in facts.select("order_date").distinct().collect()}
