@@ -108,3 +108,33 @@ def test_load_writes_every_table(spark, sf_dir, tmp_dir, duck_factory):
     assert bad and all(r.reject_reason == "bad_price" for r in bad)
     years = {r.sale_year for r in wh.fact_with_partitions().select("sale_year").distinct().collect()}
     assert years == {r.order_date.year for r in facts.select("order_date").distinct().collect()}
+
+
+INCREMENTAL_PRODUCT_DIM_SQL = """
+SELECT product_id, product_name, product_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY run DESC, seq DESC, product_name DESC NULLS LAST,
+                                                          product_price DESC NULLS LAST) AS rn
+  FROM (
+    SELECT 1 AS run, t.seq, m.product_id, m.product_name, m.product_price
+    FROM typed t JOIN customer_data c ON t.customer_id = c.customer_id JOIN clean_products m ON t.product_id = m.product_id
+    WHERE t.reject_reason IS NULL AND m.product_price IS NOT NULL AND t.received_at < TIMESTAMP '2018-01-01'
+    UNION ALL
+    SELECT 2, t.seq, v.product_id, v.product_name, v.product_price
+    FROM typed t JOIN customer_data c ON t.customer_id = c.customer_id
+    JOIN (SELECT v.* FROM versions v JOIN (
+            SELECT product_id, MAX(extract_ts) AS ts FROM versions
+            WHERE extract_ts IS NULL OR extract_ts < TIMESTAMP '2018-01-01' GROUP BY product_id) l
+          ON v.product_id = l.product_id AND v.extract_ts IS NOT DISTINCT FROM l.ts) v ON t.product_id = v.product_id
+    WHERE t.reject_reason IS NULL AND v.price_valid AND t.received_at >= TIMESTAMP '2018-01-01'))
+WHERE rn = 1
+"""
+
+
+def test_incremental_dimensions_take_the_latest_run(spark, sf_dir, tmp_dir, duck_factory):
+    from tillstar.sources.extracts import (read_customers, read_pos_transactions, read_product_updates,
+                                           read_products)
+    loads.incremental_load(spark, read_pos_transactions(spark, sf_dir), read_customers(spark, sf_dir),
+                           read_products(spark, sf_dir), read_product_updates(spark, sf_dir), tmp_dir)
+    actual = warehouse.Warehouse(spark, tmp_dir).dimension("product").collect()
+    expected = duck_factory(sf_dir).execute(over_load_steps(INCREMENTAL_PRODUCT_DIM_SQL, VERSIONS_SQL)).fetchall()
+    assert_same_rows(actual, expected, "product dimension after two runs")
