@@ -113,7 +113,7 @@ def dimension_candidates(joined: DataFrame, dim: Dimension, run_no: int = 0) ->
 
 
 def dimension_view(rows: DataFrame, dim: Dimension) -> DataFrame:
-    """Latest row per key over stored (or candidate) dimension rows, in contract columns."""
+    """Latest row per key over stored (or candidate) dimension rows, as key and attributes."""
     return latest_per_key(rows, dim.key, dim.attrs, RANK_COLUMNS).select(dim.key, *dim.attrs)
 
 
