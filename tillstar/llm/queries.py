@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.llm import bpe, token_files
+from tillstar.llm import bpe, decontaminate, exact_copies, token_files
 from tillstar.session import new_work_dir
 
 
@@ -19,11 +19,22 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats ten words in a row of a benchmark item."""
+    return decontaminate.contamination(read_table(spark, source_dir, "documents"),
+                                       read_table(spark, source_dir, "benchmark"))
+
+
 def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode every document; digests show that both are exact."""
     return bpe.token_digests(read_table(spark, source_dir, "documents"), tokenizer_path())
 
 
+def exact_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and which one stays."""
+    return exact_copies.find_copies(read_table(spark, source_dir, "documents"))
+
+
 def write_token_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the encoded corpus as token-id files and read back where each document lies."""
     folder = new_work_dir(spark, "token-files")
