@@ -6,10 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.llm import bpe, decontaminate, exact_copies, token_files
+from tillstar.llm import (bpe, decontaminate, exact_copies, language_id, ngram_join, secrets, token_files,
+                          url_rules)
 from tillstar.session import new_work_dir
 
 
+# Hosts and paths that pages may or may not come from.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
@@ -19,6 +25,16 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 90 % of their three-word shingles."""
+    return ngram_join.link_similar(read_table(spark, source_dir, "documents"), words=3, percent=90)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main language of each document, learned from two thirds of them."""
+    return language_id.predict_languages(read_table(spark, source_dir, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document repeats ten words in a row of a benchmark item."""
     return decontaminate.contamination(read_table(spark, source_dir, "documents"),
@@ -30,11 +46,22 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return bpe.token_digests(read_table(spark, source_dir, "documents"), tokenizer_path())
 
 
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold passwords, keys and other strings that look random."""
+    return secrets.secret_report(read_table(spark, source_dir, "documents"))
+
+
 def exact_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which one stays."""
     return exact_copies.find_copies(read_table(spark, source_dir, "documents"))
 
 
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, and the rule that decides it."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, source_dir, "pages"), rules)
+
+
 def write_token_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the encoded corpus as token-id files and read back where each document lies."""
     folder = new_work_dir(spark, "token-files")

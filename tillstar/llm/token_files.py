@@ -33,7 +33,7 @@ from tillstar.llm.columns import text_bytes, text_slices
 MAGIC = b"TOKRANK1"
 
 # Ids after which a file is closed; it bounds what a writing or reading task holds.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 
 # The widths in bytes of the four ids that each control byte describes.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -41,18 +41,18 @@ WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The rank table, the control stream and the data of some ids."""
-    distinct, at, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    by_count = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(distinct), np.uint32)
-    rank_of[by_count] = np.arange(len(distinct), dtype=np.uint32)
-    ranks = rank_of[at]
+    counts = np.bincount(ids)
+    by_count = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), np.uint32)
+    rank_of[by_count] = np.arange(len(by_count), dtype=np.uint32)
+    ranks = rank_of[ids]
     widths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     fields = np.zeros((-(-len(ids) // 4), 4), np.uint8)
     fields.ravel()[:len(ids)] = widths - 1
     control = fields[:, 0] | fields[:, 1] << 2 | fields[:, 2] << 4 | fields[:, 3] << 6
     used = np.arange(4) < widths[:, None]
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[used]
-    return distinct[by_count].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return by_count.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack_ids(table: bytes, control: bytes, data: bytes, n_ids: int) -> np.ndarray:
