@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.llm import (bpe, decontaminate, exact_copies, language_id, ngram_join, secrets, token_files,
-                          url_rules)
+from tillstar.llm import (bpe, decontaminate, exact_copies, language_id, line_dedup, ngram_join, secrets,
+                          token_files, url_rules)
 from tillstar.session import new_work_dir
 
 
@@ -41,6 +41,12 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
                                        read_table(spark, source_dir, "benchmark"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the lines that occur before it, up to small edits."""
+    found = line_dedup.drop_repeated_lines(read_table(spark, source_dir, "documents"))
+    return found.selectExpr("row.doc_id", "n_lines", "n_dropped", "kept_text as text")
+
+
 def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode every document; digests show that both are exact."""
     return bpe.token_digests(read_table(spark, source_dir, "documents"), tokenizer_path())
