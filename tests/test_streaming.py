@@ -101,7 +101,7 @@ def test_price_change_reaches_only_later_lines(spark, tmp_dir, masters):
                                     PRODUCT_UPDATES)
     landing = _land(spark, tmp_dir, [(1, 5), (6, 10), (11, 14)])
     ckpt, target = os.path.join(tmp_dir, "ckpt"), os.path.join(tmp_dir, "wh")
-    feed.stream_refresh_master(spark, landing, customers, products, updates, ckpt, target)
+    feed.stream_refresh_master(spark, landing, customers, lambda: products, lambda: updates, ckpt, target)
     wh = Warehouse(spark, target)
     facts = wh.fact().collect()
     assert round(_revenue(facts), 2) == 231.00
@@ -144,3 +144,17 @@ def test_loads_do_not_depend_on_session_overwrite_mode_or_zone(spark, tmp_dir, m
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_old_files_count_after_a_restart(spark, tmp_dir):
+    landing, out, ckpt = _land(spark, tmp_dir, [(1, 6)]), os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    feed.stream_transactions(spark, landing, ckpt, out)
+    # No line so far was rejected, and the outputs still read back.
+    assert feed.read_typed_output(spark, out).count() == 6
+    part = os.path.join(tmp_dir, "late")
+    _lines(spark).where("seq > 6").coalesce(1).write.parquet(part)
+    name = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+    shutil.copyfile(os.path.join(part, name), os.path.join(landing, "late.parquet"))
+    os.utime(os.path.join(landing, "late.parquet"), (1_000, 1_000))
+    feed.stream_transactions(spark, landing, ckpt, out)
+    assert feed.read_typed_output(spark, out).count() == len(LINES)

@@ -31,9 +31,12 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "product_price", "supplier_id",
 
 
 def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The transaction feed as a stream, at most ``files_per_batch`` files per micro-batch."""
+    """The transaction feed as a stream, at most ``files_per_batch`` files per micro-batch.
+
+    A file counts however old it is; by default Spark skips files a week older than the newest.
+    """
     return (spark.readStream.schema(POS_TRANSACTIONS)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 
@@ -72,8 +75,10 @@ def read_typed_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The main and quarantine outputs of ``stream_transactions``, together."""
     cols = ["order_id", "order_time", "product_id", "qty", "customer_id", "time_id", "seq", "received_at",
             "reject_reason"]
-    return (spark.read.parquet(f"{out_dir}/lines").select(*cols)
-            .unionByName(spark.read.parquet(f"{out_dir}/quarantine").select(*cols)))
+    # Declared, because a feed without rejected lines writes no quarantine files to infer it from.
+    schema = parse_transactions(spark.createDataFrame([], POS_TRANSACTIONS)).select(*cols).schema
+    return (spark.read.schema(schema).parquet(f"{out_dir}/lines").select(*cols)
+            .unionByName(spark.read.schema(schema).parquet(f"{out_dir}/quarantine").select(*cols)))
 
 
 def stream_join_master(spark: SparkSession, landing_dir: str, customers: DataFrame, products: DataFrame,
@@ -140,19 +145,21 @@ def join_master_as_seen(lines: DataFrame, versions: DataFrame) -> DataFrame:
                                                *[v[c] for c in PRODUCT_COLUMNS])
 
 
-def stream_refresh_master(spark: SparkSession, landing_dir: str, customers: DataFrame, products: DataFrame,
-                          updates: DataFrame, checkpoint_dir: str, target_dir: str,
+def stream_refresh_master(spark: SparkSession, landing_dir: str, customers: DataFrame,
+                          products: Callable[[], DataFrame], updates: Callable[[], DataFrame], checkpoint_dir: str, target_dir: str,
                           files_per_batch: int = 1) -> StreamingQuery:
     """Load facts and dimensions, pricing each line with the master as it stood when the line arrived.
 
     The master's versions come from the first extract and every later
     extract; a price change therefore affects only lines that arrive after
-    it, whatever the batch boundaries or processing times.
+    it, whatever the batch boundaries or processing times. ``products`` and
+    ``updates`` read the extracts; they are called for every batch, so an extract
+    that lands while the stream runs prices the lines that arrive after it.
     """
     wh = Warehouse(spark, target_dir)
-    versions = master_as_seen(products, updates)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        versions = master_as_seen(products(), updates())
         parsed = parse_transactions(batch)
         lines = join_customers(valid_lines(parsed), customers)
         joined = join_master_as_seen(lines, versions).select(*JOINED_COLUMNS)
