@@ -14,10 +14,6 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", app_name="tillstar-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tillstar-test-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     yield session
     session.stop()
 

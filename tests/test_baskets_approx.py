@@ -84,7 +84,7 @@ def test_copurchase_components_match_union_find(spark, sf_dir, order_baskets):
 
 def test_components_on_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 12)] + [(50, 51)], "a long, b long")
-    labels = {r.node: r.label for r in baskets.connected_components(spark, edges).collect()}
+    labels = {r.node: r.label for r in baskets.connected_components(edges).collect()}
     assert all(labels[i] == 1 for i in range(1, 13))
     assert labels[50] == labels[51] == 50
 
@@ -151,3 +151,10 @@ def test_pair_lift_matches_sql(spark, sf_dir, duck_factory):
     expected = duck_factory(sf_dir).execute(over_load_steps(baskets.BASKET_PAIR_LIFT_SQL)).fetchall()
     assert len(expected) > 0
     assert_same_rows(actual, expected, "lift")
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(4000).selectExpr("id % 3 as store_id", "id % 1000 as product_id")
+    one, many = (approximate.sample_fact_by_store(rows.repartition(n), 0.05).collect() for n in (1, 7))
+    assert 100 < len(one) < 320
+    assert_same_rows(one, many, "partitions")

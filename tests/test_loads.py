@@ -1,5 +1,7 @@
 """Incremental loads, the year rebuild, surrogate keys, the declared star and paging."""
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillstar import jobs
@@ -138,3 +140,37 @@ def test_incremental_dimensions_take_the_latest_run(spark, sf_dir, tmp_dir, duck
     actual = warehouse.Warehouse(spark, tmp_dir).dimension("product").collect()
     expected = duck_factory(sf_dir).execute(over_load_steps(INCREMENTAL_PRODUCT_DIM_SQL, VERSIONS_SQL)).fetchall()
     assert_same_rows(actual, expected, "product dimension after two runs")
+
+
+def _split_extracts(spark, source_dir, folder):
+    """Two deliveries with the same masters, each with half of the lines."""
+    from tillstar.sources.extracts import read_extract
+    for half in (0, 1):
+        for name in ("pos_transactions", "customer_data", "products_data"):
+            rows = read_extract(spark, source_dir, name)
+            rows = rows.where(f"seq % 2 = {half}") if name == "pos_transactions" else rows
+            rows.write.parquet(f"{folder}/{half}/{name}.parquet")
+
+
+def test_two_loads_into_one_warehouse_both_remain(spark, small_dir, tmp_dir):
+    _split_extracts(spark, small_dir, tmp_dir)
+    target = f"{tmp_dir}/warehouse"
+    for half in (0, 1):
+        warehouse.load_warehouse(spark, f"{tmp_dir}/{half}", target, batch_id=half)
+    both = warehouse.Warehouse(spark, target).fact().collect()
+    assert_same_rows(both, warehouse.fact_from_sources(spark, small_dir).collect(), "two loads")
+    with pytest.raises(ValueError):
+        warehouse.load_warehouse(spark, f"{tmp_dir}/1", target, batch_id=1)
+    replayed = warehouse.load_warehouse(spark, f"{tmp_dir}/1", target, batch_id=1, replay=True).collect()
+    assert_same_rows(replayed, both, "replay")
+
+
+def test_replaced_extracts_give_new_answers(spark, small_dir, tmp_dir):
+    _split_extracts(spark, small_dir, tmp_dir)
+    source = f"{tmp_dir}/source"
+    for half in (0, 1):
+        for name in ("pos_transactions", "customer_data", "products_data"):
+            spark.read.parquet(f"{tmp_dir}/{half}/{name}.parquet").write.mode("overwrite").parquet(
+                f"{source}/{name}.parquet")
+        for job in (jobs.customer_rfm, jobs.product_affinity, jobs.approx_top_products):
+            assert_same_rows(job(spark, source).collect(), job(spark, f"{tmp_dir}/{half}").collect(), job.__name__)

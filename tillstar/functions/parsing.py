@@ -10,16 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sale time as ISO text: four-digit year and two digits for every other part.
-ISO_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ISO_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # Sale time as month-first text: M/d/yyyy H:mm, one or two digits for month,
 # day, hour and minute, four for the year, and no seconds.
-SLASH_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+SLASH_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 # The loose shape the month-first rewrite looks at: text/text/text text:text.
 SLASH_SHAPE_LIKE = "%/%/% %:%"
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # Month-first text rewritten as ISO text for the cast (one or two digits are accepted).
@@ -76,4 +76,4 @@ def rewrite_slash_time(text: Column) -> Column:
     idempotent.
     """
     parsed = parse_slash_time(text)
-    return F.when(text.like(SLASH_SHAPE_LIKE), F.date_format(parsed, "yyyy-MM-dd HH:mm:ss")).otherwise(text)
+    return F.when(text.like(SLASH_SHAPE_LIKE), parsed.cast("string")).otherwise(text)

@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.session import shared_root
+from tillstar.session import staged
 
 
 def baskets(fact: DataFrame) -> DataFrame:
@@ -54,8 +53,8 @@ def product_affinity(fact: DataFrame, k: int = 5, seed_products: int = 50) -> Da
     each of its products, so the second pass counts pairs only among products
     with at least T orders and is exact.
     """
-    basket_items = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
-    support = item_support(basket_items).persist(StorageLevel.MEMORY_AND_DISK)
+    basket_items = staged(baskets(fact), "baskets")
+    support = staged(item_support(basket_items), "item-support")
     seeds = support.orderBy(F.desc("orders"), "product_id").limit(seed_products)
     kth = (_pair_counts(basket_items, seeds).orderBy(F.desc("orders_together"))
            .offset(k - 1).limit(1).collect())
@@ -71,12 +70,12 @@ def frequent_product_sets(fact: DataFrame, min_share: float = 0.005) -> DataFram
     triples whose three pairs are all frequent, by extending each basket's
     frequent pairs with a third product of the same basket.
     """
-    basket_items = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    basket_items = staged(baskets(fact), "baskets")
     n_orders = basket_items.select("order_id").distinct().count()
     min_orders = max(1, math.ceil(min_share * n_orders - 1e-9))
     support = item_support(basket_items)
     singles = support.where(F.col("orders") >= min_orders)
-    pairs = _pairs(basket_items, min_orders, support).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = staged(_pairs(basket_items, min_orders, support), "frequent-pairs")
 
     # Candidate triples a < b < c: (a, b) and (a, c) frequent, and (b, c) frequent.
     ab = pairs.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
@@ -101,42 +100,33 @@ def frequent_product_sets(fact: DataFrame, min_share: float = 0.005) -> DataFram
             .unionByName(triples.select(F.array("a", "b", "c").alias("items"), "orders")))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Min-label propagation over an undirected edge list (columns ``a``, ``b``):
     each round every node takes the smallest label among itself and its
     neighbours; it stops when no label changes, after at most the graph's
-    diameter rounds. Lineage is cut with a reliable checkpoint every few
-    rounds, so a lost executor never replays the whole loop.
+    diameter rounds. Each round's labels are written, so a lost executor never
+    replays the whole loop.
     """
-    shared_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
+    both = staged(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))),
+                  "edges")
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    rounds = 0
     while True:
-        rounds += 1
         offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
                    .select(F.col("b").alias("node"), "label"))
-        updated = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        updated = staged(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), "labels")
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels.unpersist()
+                   .where(F.col("label") < F.col("old")))
+        if changed.isEmpty():
+            return updated
         labels = updated
-        if changed == 0:
-            both.unpersist()
-            return labels
 
 
 def product_copurchase_components(spark: SparkSession, fact: DataFrame, min_orders: int = 3) -> DataFrame:
     """Products clustered by frequent co-purchase: components of the graph of pairs in >= ``min_orders`` orders."""
     edges = _pairs(baskets(fact), min_orders).select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
-    labels = connected_components(spark, edges)
+    labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("product_id"),
                                               F.col("label").alias("component_id"), "size")
@@ -178,7 +168,7 @@ def basket_pair_lift(fact: DataFrame, min_share: float = PAIR_LIFT_MIN_SHARE) ->
     the pair sells together more often than chance, which raw pair counts hide
     behind the best-selling products.
     """
-    basket_items = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    basket_items = staged(baskets(fact), "baskets")
     n_orders = basket_items.select("order_id").distinct().count()
     min_orders = max(2, math.ceil(min_share * n_orders - 1e-9))
     support = item_support(basket_items)

@@ -135,8 +135,8 @@ class Warehouse:
     def _read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
 
@@ -196,6 +196,11 @@ class Warehouse:
             stored = stored.where(F.col("sale_year").isin(list(years)))
         return stored.select(*FACT_COLUMNS)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a load with this batch id has begun to write facts or dimensions."""
+        return any(self._exists(table) and not self._read(table).where(F.col("batch_id") == batch_id).isEmpty()
+                   for table in ("fact_sales", *(dim.name for dim in DIMENSIONS.values())))
+
     def fact_with_partitions(self) -> DataFrame:
         return self._read("fact_sales")
 
@@ -213,7 +218,9 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def rebuild_year(self, facts: DataFrame, year: int) -> None:
@@ -245,13 +252,19 @@ def load_extracts(spark: SparkSession, pos: DataFrame, customers: DataFrame, pro
     return wh
 
 
-def load_warehouse(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
-    """Load the whole extract set under ``source_dir`` into an empty warehouse at ``target_dir``.
+def load_warehouse(spark: SparkSession, source_dir: str, target_dir: str, batch_id: int = 0,
+                   replay: bool = False) -> DataFrame:
+    """Load the extract set under ``source_dir`` into the warehouse at ``target_dir`` as one batch.
 
-    Returns the fact table read back.
+    Each delivery takes a batch id of its own, in ascending order: facts are added, and
+    dimensions take the later batch's attributes. A batch that is already there is only
+    loaded again as a stated ``replay``, which replaces it. Returns the fact table read back.
     """
+    stored = Warehouse(spark, target_dir)
+    if not replay and stored.has_batch(batch_id):
+        raise ValueError(f"batch {batch_id} is already in {target_dir}; give a new batch_id or replay=True")
     wh = load_extracts(spark, read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
-                       read_products(spark, source_dir), target_dir)
+                       read_products(spark, source_dir), target_dir, batch_id, run_no=batch_id)
     return wh.fact()
 
 

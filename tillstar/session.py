@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC so that zone-less sale times never shift,
 # AQE for runtime re-planning (partition coalescing, skew-join splitting,
@@ -20,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot product's partition even where the aggregate after the join then
+    # needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The size bound under which a join side is broadcast (planned from file
     # statistics, and re-checked by AQE on the measured shuffle size); larger
     # sides are sort-merge joined.
@@ -59,7 +61,7 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs write their tables, quarantines and stream checkpoints below it. When
     the setting is absent on a local master (tests, a laptop), a fresh folder is
-    made and recorded in the session; on a cluster the setting is required,
+    made and recorded in the Spark context; on a cluster the setting is required,
     since a machine-local folder would not be visible to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -72,12 +74,21 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="tillstar-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to a new folder under the shared root and read back.
+
+    For results that later steps read several times. Unlike a cache it never answers
+    for extracts that have been replaced since, and it survives lost executors.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillstar.session import apply_settings
+
 POS_TRANSACTIONS = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("order_ts", T.StringType()),
@@ -50,27 +52,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread the rows over all cores when the files give fewer splits than cores.
+def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one extract from ``<root>/<name>.parquet`` with its declared schema.
 
-    A large extract arrives as many files and row groups and is left as it is;
-    a single-row-group file would otherwise be cleaned by one task. Hashing on
-    a near-unique ``key`` balances the rows and, unlike a round-robin deal,
-    needs no sort to stay deterministic when a task is retried.
+    Every job starts here, so this also applies the session settings that jobs rely on.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df
-
-
-def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one extract from ``<root>/<name>.parquet`` with its declared schema."""
+    apply_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_pos_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return spread_small_input(read_extract(spark, root, "pos_transactions"), key="seq")
+    return read_extract(spark, root, "pos_transactions")
 
 
 def read_customers(spark: SparkSession, root: str) -> DataFrame:
