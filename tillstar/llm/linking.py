@@ -22,6 +22,28 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(folder)
 
 
+# Bits of the map that sift() broadcasts: 8 MB, whatever the number of ids.
+MAP_BITS = 1 << 26
+
+
+def sift(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of frame whose column is among ids (one column), without shuffling most others.
+
+    A bit map of hashed ids, of a fixed size, drops rows before the exact join. Rows that
+    pass it by chance fall away in the join, so more ids only make it less of a help.
+    """
+    ids = ids.toDF("sifted").where("sifted is not null").distinct()
+    place = F.pmod(F.xxhash64(F.col("sifted")), F.lit(MAP_BITS))
+    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    names = frame.columns
+    at = frame.withColumn("sifted", F.col(column)).withColumn("bit", F.bitmap_bit_position(place)).withColumn(
+        "bucket", F.bitmap_bucket_number(place))
+    byte = "cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)"
+    likely = at.join(F.broadcast(bits), "bucket").where(f"shiftright({byte}, cast(bit % 8 as int)) & 1 = 1")
+    return likely.join(ids, "sifted", "left_semi").select(*names)
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (the smallest node connected with it) for links between a and b."""
     both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
@@ -55,19 +77,18 @@ def connect(postings: DataFrame, fits: str, verify: Callable[[DataFrame], DataFr
             "least(a.node, b.node) as a", "greatest(a.node, b.node) as b",
             f"if({swap}, b.size, a.size) as size_a", f"if({swap}, a.size, b.size) as size_b").distinct()
 
-    centres = postings.groupBy("key").agg(F.min(F.struct("place", "node", "size")).alias("c"), F.count("*").alias("n"))
-    centres = stored(centres.where("n > 1").selectExpr("key", "c.place", "c.node", "c.size"), "centres")
-    shared = stored(postings.join(centres.select("key"), "key", "left_semi"), "shared-keys")
+    keys = stored(postings.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    shared = stored(sift(postings, "key", keys), "shared-postings")
+    centres = stored(shared.groupBy("key").agg(F.min(F.struct("place", "node", "size")).alias("c"))
+                     .selectExpr("key", "c.place", "c.node", "c.size"), "centres")
     first = stored(verify(pairs(shared.alias("a").join(centres.alias("b"), "key").where("a.node <> b.node"))), "links")
 
     # Items with a common label are connected; the label is the smallest item they link to.
     labels = first.select(F.col("a").alias("node"), "a").union(first.select("b", "a")).groupBy("node").agg(
         F.min("a").alias("label"))
     labelled = stored(shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled")
-    groups = labelled.select("key", "label").distinct()
-    apart = (groups.alias("g").join(groups.alias("h"), "key").where("g.label < h.label")
-             .select("key", F.col("g.label").alias("label"), F.col("h.label").alias("other")))
-    one = labelled.join(apart, ["key", "label"]).select("key", "other", "node", "place", "size")
-    two = labelled.withColumnRenamed("label", "other")
-    rest = verify(pairs(one.alias("a").join(two.alias("b"), ["key", "other"])))
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    labelled = stored(sift(labelled, "key", mixed.select("key")), "apart")
+    rest = verify(pairs(labelled.alias("a").join(labelled.alias("b"), "key")
+                        .where("a.node < b.node and a.label <> b.label")))
     return first.union(rest)

@@ -14,15 +14,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from tillstar.llm.columns import list_array, ragged, text_slices, with_text_results
-from tillstar.llm.linking import components, connect, stored
+from tillstar.llm.linking import components, connect, sift, stored
 from tillstar.llm.shingles import shingle_sets
 
 # Fragments of the global order: rare n-grams by ranges of their hash, frequent ones by rank.
 RARE_FRAGMENTS, FREQUENT_FRAGMENTS = 12, 4
 
+# Hash ranges whose numbers of n-grams are kept per set; they bound the overlap of two sets.
+RANGES = 64
+
 # Frequent n-grams are those that some COUNTED_TOGETHER n-grams in a row hold LOCAL_COUNT
 # times. At most MAX_FREQUENT of them are ranked. All others keep their place by hash: any
 # order gives the same links, only with more or fewer comparisons.
@@ -65,9 +68,10 @@ def ranks_of(grams: np.ndarray, frequent: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, frequent, words: int, percent: int) -> DataFrame:
-    """doc_id, size and signature of each set, and its first n-grams in the global order.
+    """doc_id, size and signature of each set, its first n-grams in the global order, and how
+    many n-grams it has in each hash range.
 
-    Two sets can only reach the similarity if they share one of these n-grams.
+    Two sets can only reach the similarity if they share one of these first n-grams.
     """
     def compute(texts: pa.Array) -> list[pa.Array]:
         grams, sizes = shingle_sets(texts, words)
@@ -76,13 +80,16 @@ def describe_sets(docs: DataFrame, frequent, words: int, percent: int) -> DataFr
         ordered = grams[np.lexsort((grams, ranks_of(grams, frequent.value), text))]
         first = np.where(sizes > 0, sizes + (-percent * sizes // 100) + 1, 0)
         signatures = [xxhash.xxh3_128_hexdigest(grams[b - n:b]) if n else None for n, b in zip(sizes.tolist(), ends.tolist())]
+        ranges = text * RANGES + (grams >> np.uint64(58)).astype(np.int64)
         return [pa.array(sizes), pa.array(signatures, pa.string()),
-                list_array(pa.array(ordered[ragged(ends - sizes, first)].view(np.int64)), first)]
+                list_array(pa.array(ordered[ragged(ends - sizes, first)].view(np.int64)), first),
+                list_array(pa.array(np.bincount(ranges, minlength=RANGES * len(sizes)).astype(np.int32)),
+                           np.full(len(sizes), RANGES))]
 
     fields = [StructField("size", LongType()), StructField("signature", StringType()),
-              StructField("first", ArrayType(LongType()))]
+              StructField("first", ArrayType(LongType())), StructField("ranges", ArrayType(IntegerType()))]
     return with_text_results(docs.select("doc_id", "text"), fields, compute).select(
-        "row.doc_id", "size", "signature", "first")
+        "row.doc_id", "size", "signature", "first", "ranges")
 
 
 def cut_sets(docs: DataFrame, frequent, words: int) -> DataFrame:
@@ -107,6 +114,10 @@ def cut_sets(docs: DataFrame, frequent, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, f"node {key}, fragment long, grams array<long>")
 
 
+def nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a").union(pairs.select("b"))
+
+
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are connected by links of similar word sets.
 
@@ -125,18 +136,24 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         F.min("doc_id").alias("node"))
     equal = stored(equal, "equal-sets")
     single = sets.join(equal.withColumnRenamed("node", "doc_id"), ["signature", "doc_id"], "left_semi")
-    postings = single.dropDuplicates(["doc_id"]).selectExpr("doc_id as node", "size", "posexplode(first) as (place, key)")
+    single = stored(single.dropDuplicates(["doc_id"]).select("doc_id", "size", "first", "ranges"), "distinct-sets")
+    postings = single.selectExpr("doc_id as node", "cast(size as int) as size", "posexplode(first) as (place, key)")
+    enough = f"100 * common >= {percent} * (size_a + size_b - common)"
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        nodes = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-        parts = stored(cut_sets(docs.join(stored(nodes, "compared"), "doc_id", "left_semi"), frequent, words), "fragments")
+        ranges = sift(single.select("doc_id", "ranges"), "doc_id", nodes_of(pairs := stored(pairs, "pairs")))
+        bounded = (pairs.join(ranges.toDF("a", "ranges_a"), "a").join(ranges.toDF("b", "ranges_b"), "b")
+                   .withColumn("common", F.expr("aggregate(zip_with(ranges_a, ranges_b, (x, y) -> least(x, y)), 0, "
+                                                "(n, x) -> n + x)")))
+        pairs = stored(bounded.where(enough).select("a", "b", "size_a", "size_b"), "likely-pairs")
+        parts = stored(cut_sets(sift(docs.select("doc_id", "text"), "doc_id", nodes_of(pairs)), frequent, words),
+                       "fragments")
         a = parts.selectExpr("node as a", "fragment", "grams as grams_a")
         b = parts.selectExpr("node as b", "fragment", "grams as grams_b")
         partial = pairs.join(a, "a").join(b, ["b", "fragment"]).withColumn(
             "common", F.size(F.array_intersect("grams_a", "grams_b")))
         overlaps = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"))
-        return overlaps.where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b")
+        return overlaps.where(enough).select("a", "b")
 
     # Sizes must be close, and what follows the shared n-gram in both sets must be enough.
     fits = (f"100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size) and "
