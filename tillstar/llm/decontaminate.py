@@ -24,6 +24,9 @@ PHRASE_WORDS = 10
 # Words of benchmark text that are shipped to the executors and searched at a time.
 BLOCK_WORDS = 2_000_000
 
+# Text in one shard; every shard is searched for all phrases, so it shouldn't be small.
+SHARD_BYTES = 8 << 20
+
 # Bytes in lower case (A-Z only) with everything that is no part of a word made a space.
 TO_WORDS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -136,7 +139,7 @@ def search_pass(block_of: Callable[[], dict | None]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = block_of()
         for batch in batches:
-            for rows in text_slices(batch, batch.column(0).field("text")):
+            for rows in text_slices(batch, batch.column(0).field("text"), SHARD_BYTES):
                 texts = rows.column(0).field("text")
                 words = [(t or b"").translate(TO_WORDS).split() for t in texts.cast(pa.binary()).to_pylist()]
                 n_words = np.array([len(w) for w in words])
