@@ -83,9 +83,8 @@ def connect(postings: DataFrame, fits: str, verify: Callable[[DataFrame], DataFr
                      .selectExpr("key", "c.place", "c.node", "c.size"), "centres")
     first = stored(verify(pairs(shared.alias("a").join(centres.alias("b"), "key").where("a.node <> b.node"))), "links")
 
-    # Items with a common label are connected; the label is the smallest item they link to.
-    labels = first.select(F.col("a").alias("node"), "a").union(first.select("b", "a")).groupBy("node").agg(
-        F.min("a").alias("label"))
+    # Items with a common label are connected already.
+    labels = components(first).withColumnRenamed("component", "label")
     labelled = stored(shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled")
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     labelled = stored(sift(labelled, "key", mixed.select("key")), "apart")
