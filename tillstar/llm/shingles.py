@@ -27,7 +27,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts = np.cumsum(counts) - counts
     left = np.repeat(starts + counts, counts) - np.arange(total)  # words from each one to its text's end
     mixed = np.zeros(total, np.uint64)
-    for k in range(size):
+    for k in range(min(size, total)):
         part = hashed[k:] * PLACES[k]
         part[left[:total - k] <= k] = 0
         mixed[:total - k] += part
