@@ -22,19 +22,20 @@ KINDS = [
     ("hex", "[0-9a-f]{32,}", "true"),
 ]
 
-WINDOW = 24
+WINDOW = 16
 CANDIDATE = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-# Bits a character that a window must reach, by the class of the candidate's characters.
-HEX_BITS, MIXED_BITS = 3.0, 4.0
-
-# Candidates that are no secrets: UUIDs, web paths and file names, numbers, placeholders.
-ALLOWED = [
-    "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    "^/?([A-Za-z0-9_-]{1,20}/)+[A-Za-z0-9_=-]{0,20}$",
-    "^[0-9+/_=-]+$",
-    "^[A-Za-z+/_=-]+$",
-    "(?i)example|placeholder|xxxx|your_",
-]
+# Bits a character that a window must reach, by the class of the candidate's characters. Of
+# random windows of the class, about one in 200 has less.
+HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 2.6, 3.05, 3.25
+
+# Words, paths, file names and numbers seldom go from letters to digits and back, or change
+# case other than where a word begins. Random strings do so three times within a short stretch.
+CHANGE = "(?:(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z](?![a-z]{2})))"
+UNLIKE_WORDS = f"{CHANGE}.{{1,12}}{CHANGE}.{{1,12}}{CHANGE}"
+
+# Parts of candidates that are no secrets, and candidates that are placeholders.
+UUID = "(?<![0-9a-fA-F])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+PLACEHOLDER = "(?i)example|placeholder|xxxx|your_"
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -71,14 +72,15 @@ def random_range(window: int = WINDOW) -> str:
     mass = f"if(s.i = s.o, a.mass, a.mass + {gained} - {lost})"
     counts = ("if(s.i = s.o, a.counts, transform(a.counts, (n, k) -> "
               "cast(n + if(k = s.i, 1, 0) - if(k = s.o and k > 0, 1, 0) as int)))")
-    bits = f"if(m rlike '^[0-9a-fA-F]+$', {HEX_BITS}D, {MIXED_BITS}D)"
+    bits = (f"case when m rlike '^[0-9a-fA-F]+$' then {HEX_BITS}D "
+            f"when m rlike '[a-z]' and m rlike '[A-Z]' then {MIXED_BITS}D else {ONE_CASE_BITS}D end")
     hot = f"a.at + 1 >= {window} and {math.log2(window)!r}D - {mass} / {window} >= {bits}"
     walk = (f"aggregate({steps}, struct(0 as at, array_repeat(0, 128) as counts, 0D as mass, -1 as first, -1 as last), "
             f"(a, s) -> struct(cast(a.at + 1 as int) as at, {counts} as counts, {mass} as mass, "
             f"cast(if(a.first < 0 and {hot}, a.at + 1 - {window}, a.first) as int) as first, "
             f"cast(if({hot}, a.at + 1, a.last) as int) as last), "
             f"a -> if(a.first < 0, null, struct(a.first as first, a.last as last)))")
-    allowed = " or ".join(f"m rlike r'{p}'" for p in ALLOWED)
+    allowed = f"m rlike '{PLACEHOLDER}' or not regexp_replace(m, '{UUID}', '-') rlike '{UNLIKE_WORDS}'"
     return f"if({allowed}, null, element_at(transform(array(array({terms})), t -> {walk}), 1))"
 
 
@@ -93,8 +95,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Find secrets in every text.
 
     Returns ``row`` (the columns of docs), ``known`` (spans of the listed kinds) and
-    ``random`` (random-looking strings that overlap no known one and aren't on the allow
-    list). A span has start and end in characters and the number of its kind. A null or
+    ``random`` (random-looking strings that overlap no known one and don't look like words,
+    paths or placeholders). A span has start and end in characters and the number of its kind. A null or
     empty text has none.
     """
     rows = docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"))
