@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm import (bpe, decontaminate, exact_copies, language_id, line_dedup, ngram_join, secrets,
-                          token_files, url_rules)
+                          text_likelihood, token_files, url_rules)
 from tillstar.session import new_work_dir
 
 
@@ -74,3 +74,11 @@ def write_token_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     manifest = token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer_path(),
                                              folder, end_id=2)
     return token_files.checksum_token_files(manifest)
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is, learned from six sevenths of them; the rest is held out."""
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    found = text_likelihood.score_texts(read_table(spark, source_dir, "documents").select("doc_id", "text"), f"not {held_out}")
+    return found.selectExpr("row.doc_id", "crc32(cast(row.doc_id as string)) % 7 = 2 as held_out", "n_tokens", "n_known",
+                            "train_tokens", "base_score", "score", "bits_per_byte")
