@@ -20,8 +20,8 @@ from tillstar.llm.columns import list_array, text_bytes, text_slices, with_text_
 from tillstar.llm.context_tree import CUT, DEPTH, TreeTop, byte_strings, part_totals
 from tillstar.llm.linking import stored
 
-# Entries of each kind that are sent to all tasks, at most: 16 MB a kind.
-MOST_SENT = 1_000_000
+# Entries of each kind that are sent to all tasks, at most: 8 MB a kind.
+MOST_SENT = 500_000
 
 # Different entries of each kind that a task counts together.
 COUNTED_TOGETHER = 4_000_000
@@ -144,17 +144,17 @@ def byte_chances(strings: DataFrame) -> DataFrame:
 
 def most_frequent(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and values of entries counted often enough that they are not more than most; keys ascend."""
-    sizes = entries.groupBy(F.expr("cast(log2(n + 1) as int)").alias("size")).count().orderBy(F.desc("size")).collect()
+    size = "cast(8 * log2(n + 1) as int)"
     total, least = 0, None
-    for row in sizes:
+    for row in entries.groupBy(F.expr(size).alias("size")).count().orderBy(F.desc("size")).collect():
         total += row["count"]
         if total > most:
             break
         least = row["size"]
-    sent = entries.where(F.lit(False) if least is None else F.expr(f"cast(log2(n + 1) as int) >= {least}")).toPandas()
-    keys = sent["key"].to_numpy(np.int64).view(np.uint64)
+    sent = entries.where(F.lit(False) if least is None else F.expr(f"{size} >= {least}")).select("key", "value").toArrow()
+    keys = sent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], sent["value"].to_numpy(np.float64)[order]
+    return keys[order], sent["value"].to_numpy()[order]
 
 
 def look_up(keys: np.ndarray, counts: np.ndarray, sent: tuple[np.ndarray, np.ndarray]):
