@@ -105,7 +105,7 @@ def test_q9(fact):
 
 def test_q10(spark, fact, tmp_dir):
     fact.write.parquet(f"{tmp_dir}/fact")
-    name = reports.define_store_quarterly_sales_view(spark, f"{tmp_dir}/fact", "golden_store_quarterly_sales")
+    name = reports.define_store_quarterly_sales_view(spark, f"parquet.`{tmp_dir}/fact`", "golden_store_quarterly_sales")
     assert _rows(spark.table(name)) == [
         (100, 1, 2017, 55.0), (100, 3, 2017, 100.0), (100, 1, 2018, 40.0), (200, 1, 2017, 0.0),
         (200, 2, 2017, 12.0), (200, 4, 2017, 4.0)]

@@ -1,5 +1,7 @@
 """Plan shape: pruned scans, pushed filters, no Python on the report paths, no single-task exchange of fact rows."""
 
+import re
+
 import pytest
 
 from tillstar import jobs
@@ -42,7 +44,7 @@ def test_year_partitions_are_pruned(spark, small_dir, tmp_dir):
     load_warehouse(spark, small_dir, tmp_dir)
     wh = Warehouse(spark, tmp_dir)
     plan = _plan(reports.store_quarterly_growth(wh.fact(years=[2017])))
-    assert "PartitionFilters: [isnotnull(sale_year" in plan and "sale_year" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*isnotnull\(sale_year", plan)
     full = reports.store_quarterly_growth(wh.fact()).collect()
     pruned = reports.store_quarterly_growth(wh.fact(years=[2017])).collect()
     assert full == pruned

@@ -158,3 +158,27 @@ def test_old_files_count_after_a_restart(spark, tmp_dir):
     os.utime(os.path.join(landing, "late.parquet"), (1_000, 1_000))
     feed.stream_transactions(spark, landing, ckpt, out)
     assert feed.read_typed_output(spark, out).count() == len(LINES)
+
+
+def test_sales_wait_for_a_price_across_restarts(spark, tmp_dir):
+    """Made-up sales of a product that gets its first valid price later, and of one that never does."""
+    day = [datetime.datetime(2018, 1, n) for n in range(1, 10)]
+    customers = spark.createDataFrame([(1, "Ann", "F")], CUSTOMER_DATA)
+    products = spark.createDataFrame([(7, "Tea", "N/A", 1, "S", 1, "N")], PRODUCTS_DATA)
+    prices = [(7, "Tea", "2", 1, "S", 1, "N", day[4]), (7, "Tea", "3", 1, "S", 1, "N", day[6])]
+    known = []
+
+    def run(seq, product, received):
+        row = (seq, "2018-01-01 10:00:00", product, "1", 1, None, seq, received)
+        spark.createDataFrame([row], POS_TRANSACTIONS).write.mode("append").parquet(f"{tmp_dir}/landing")
+        feed.stream_retry_unmatched(spark, f"{tmp_dir}/landing", customers, lambda: products,
+                                    lambda: spark.createDataFrame(known, PRODUCT_UPDATES), f"{tmp_dir}/ckpt", f"{tmp_dir}/wh")
+        facts = Warehouse(spark, f"{tmp_dir}/wh").fact_with_partitions(feed.MATCHED_AT).collect()
+        return sorted((r.order_id, int(r.total_sale), r.matched_at) for r in facts)
+
+    assert run(1, 7, day[1]) == []
+    assert run(2, 8, day[2]) == []
+    known.append(prices[0])
+    assert run(3, 7, day[5]) == [(1, 2, day[4]), (3, 2, day[5])]
+    known.append(prices[1])
+    assert run(4, 7, day[7]) == [(1, 2, day[4]), (3, 2, day[5]), (4, 3, day[7])]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
 from tillstar.plans import (approximate, baskets, customers, declared_star, loads, master, models, pricing,
-                            reports, restatement)
+                            refresh, reports, restatement)
+from tillstar.plans.commits import new_load_id
 from tillstar.plans.warehouse import (DIMENSIONS, Warehouse, fact_from_sources, fact_rows, joined_lines,
                                       load_warehouse as _load, sale_amount, upsert_dimension)
 from tillstar.session import new_work_dir
@@ -43,9 +44,9 @@ def _dim(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     return upsert_dimension(_joined(spark, source_dir), DIMENSIONS[kind])
 
 
-def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a job's result as a table in a new folder under the shared root and read it back."""
-    path = new_work_dir(spark, name)
+def _store(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a job's result as a table at ``path`` (by default a new folder under the shared root) and read it back."""
+    path = path or new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -71,15 +72,18 @@ def clean_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, cleaning.clean_product_master(products), "clean-products")
 
 
-def enrich_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the enriched transactions table and return it read back."""
+def enrich_transactions(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Write the enriched transactions table at ``table``, where later jobs find it, and return it read back."""
     return _store(spark, _enrich(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir)),
-                  "enriched-transactions")
+                  "enriched-transactions", table)
 
 
-def normalize_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the enriched transactions with month-first times rewritten, and return it read back."""
-    enriched = _enrich(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir))
+def normalize_order_dates(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Rewrite month-first times of the stored enriched transactions; write the result as a table of its own.
+
+    ``table`` is what enrich_transactions() wrote; without it, that job runs first.
+    """
+    enriched = spark.read.parquet(table) if table else enrich_transactions(spark, source_dir)
     return _store(spark, cleaning.normalize_order_dates(enriched), "enriched-normalized")
 
 
@@ -90,7 +94,9 @@ def join_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     """Upsert one dimension of a new warehouse with the joined rows and return it as stored."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    wh.write_dimension(_joined(spark, source_dir), kind, batch_id=0)
+    load_id = new_load_id()
+    wh.write_dimension(_joined(spark, source_dir), kind, load_id)
+    wh.commit_batch(0, load_id)
     return wh.dimension(kind)
 
 
@@ -159,8 +165,10 @@ def sale_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_quarterly_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact table, define the named view over it and read the view."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    wh.write_facts(_fact(spark, source_dir), batch_id=0)
-    name = reports.define_store_quarterly_sales_view(spark, wh.path("fact_sales"))
+    load_id = new_load_id()
+    wh.write_facts(_fact(spark, source_dir), 0, load_id)
+    wh.commit_batch(0, load_id)
+    name = reports.define_store_quarterly_sales_view(spark, wh.live_fact_sql())
     return spark.table(name)
 
 
@@ -410,3 +418,47 @@ def late_line_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     joined = joined_lines(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
                           read_products(spark, source_dir), keep_extra=("received_at",))
     return restatement.late_line_restatement(joined)
+
+
+def revenue_at_sale_time_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.revenue_at_sale_time_prices(
+        _fact(spark, source_dir), read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+        read_products(spark, source_dir), read_product_updates(spark, source_dir))
+
+
+def article_prices_across_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.article_prices_across_stores(read_products(spark, source_dir), read_product_updates(spark, source_dir))
+
+
+def supplier_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.supplier_price_drift(read_products(spark, source_dir), read_product_updates(spark, source_dir))
+
+
+def overcounted_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.overcounted_revenue(read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                                       read_products(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(_fact(spark, source_dir))
+
+
+def quarterly_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.quarterly_loads(spark, read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                                 read_products(spark, source_dir), read_product_updates(spark, source_dir),
+                                 new_work_dir(spark, "warehouse"))
+
+
+def refresh_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse once and write all ten reports from its tables."""
+    target = new_work_dir(spark, "warehouse")
+    _load(spark, source_dir, target)
+    return refresh.refresh_reports(Warehouse(spark, target), new_work_dir(spark, "reports"))
+
+
+def compact_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the quarterly loads of a warehouse into one snapshot; return each table's rows before and after."""
+    target = new_work_dir(spark, "warehouse")
+    loads.quarterly_loads(spark, read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                          read_products(spark, source_dir), read_product_updates(spark, source_dir), target)
+    return loads.compact(Warehouse(spark, target))

@@ -76,6 +76,12 @@ def price_rejects(products: DataFrame) -> DataFrame:
             .withColumn("reject_reason", F.lit("bad_price")))
 
 
+def unpriced_products(clean_products: DataFrame) -> DataFrame:
+    """As price_rejects(), for a master that is cleaned already: the price text is no longer known."""
+    return (clean_products.where(~F.col("price_valid")).withColumn("product_price", F.col("product_price").cast("string"))
+            .drop("price_valid").withColumn("reject_reason", F.lit("bad_price")))
+
+
 def normalize_order_dates(enriched: DataFrame) -> DataFrame:
     """Rewrite month-first sale times as ISO text; every other value stays as it was."""
     return enriched.withColumn("order_ts", rewrite_slash_time(F.col("order_ts")))

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,15 +140,15 @@ def master_conflicts(clean_products: DataFrame) -> DataFrame:
             .drop("_distinct_rows"))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(names: pd.Series) -> pd.Series:
-    """Unicode NFC form, so composed and decomposed accents compare equal (Arrow batches, not row by row)."""
-    return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+@F.arrow_udf(T.StringType())
+def _nfc(names: pa.Array) -> pa.Array:
+    """Unicode NFC form, so composed and decomposed accents compare equal."""
+    return pa.array([name and unicodedata.normalize("NFC", name) for name in names.to_pylist()], pa.string())
 
 
 def name_key(name: Column) -> Column:
     """A name reduced for comparison: NFC form, lower case, runs of white space as one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(_nfc(name)), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(_nfc(name)), r"(?U)\s+", " "))
 
 
 def customer_name_variants(customers: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ def _latest(joined: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     return latest_per_key(joined, key, attrs, ["seq"]).select(key, *attrs)
 
 
+# The fact declares revenue as decimal(10,2).
+MOST_REVENUE = 10 ** 8
+
+
 def declared_star(joined: DataFrame) -> dict[str, DataFrame]:
     """The six declared tables from the joined load rows (with ``gender`` carried)."""
     amount = (F.col("product_price") * F.col("qty")).cast("decimal(10,2)")
@@ -81,10 +85,15 @@ def build_declared_star(spark: SparkSession, joined: DataFrame, target_dir: str)
     """Write the six declared tables below ``target_dir`` and return SalesFact read back.
 
     The joined rows are written once first, so the six tables read files
-    instead of each repeating the load joins.
+    instead of each repeating the load joins. Lines whose revenue doesn't fit the declared
+    type go to ``RejectedSales`` with the reason.
     """
     joined.write.mode("overwrite").parquet(f"{target_dir}/staging_joined")
     joined = spark.read.parquet(f"{target_dir}/staging_joined")
+    fits = F.abs(F.col("product_price") * F.col("qty")) < MOST_REVENUE
+    joined.where(~fits).withColumn("reject_reason", F.lit("revenue_too_large")).write.mode("overwrite").parquet(
+        f"{target_dir}/RejectedSales")
+    joined = joined.where(fits)
     for name, df in declared_star(joined).items():
         df.write.mode("overwrite").parquet(f"{target_dir}/{name}")
     return spark.read.parquet(f"{target_dir}/SalesFact")

@@ -156,15 +156,15 @@ ORDER BY store_id, year, quarter
 """
 
 
-def define_store_quarterly_sales_view(spark: SparkSession, fact_path: str,
+def define_store_quarterly_sales_view(spark: SparkSession, fact_sql: str,
                                       name: str = "store_quarterly_sales") -> str:
     """Define a named view of revenue per store, quarter and year over the stored fact.
 
-    The view is stored as SQL text over the fact's path, so every read lists the
+    fact_sql names the fact in SQL. The view is stored as text, so every read lists the
     fact's files again and includes facts appended after the view was defined.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
-              + STORE_QUARTERLY_SALES_SQL.format(fact=f"parquet.`{fact_path}`"))
+              + STORE_QUARTERLY_SALES_SQL.format(fact=fact_sql))
     return name
 
 

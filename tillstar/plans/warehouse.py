@@ -2,35 +2,37 @@
 
 Storage layout below a target folder (plain Parquet, no table format needed):
 
-``fact_sales/sale_year=Y/batch_id=B``
-    Fact rows. Partitioned by sale year for year pruning and by batch so that a
-    replayed batch replaces exactly its own files (dynamic partition overwrite).
-``dim_<name>/batch_id=B``
-    Each batch's latest row per key, with the ``run_no`` and ``seq`` that rank it.
-    A dimension is read as the latest row per key over all batches, which is an
+``fact_sales/load_id=L/sale_year=Y``
+    Fact rows with the ``batch_id`` they came with, partitioned for year pruning.
+``dim_<name>/load_id=L``
+    Each load's latest row per key, with the ``run_no`` and ``seq`` that rank it.
+    A dimension is read as the latest row per key over all loads, which is an
     upsert: new keys are added and existing keys take their newest attributes.
-``quarantine_lines/batch_id=B``, ``quarantine_products/batch_id=B``
+``quarantine_lines/load_id=L``, ``quarantine_products/load_id=L``
     Lines whose time or quantity does not parse, and product rows whose price
     does not read, each with its reason.
-
-Facts are written last. A reader may see a batch's dimension rows before its
-facts; a rerun of the batch completes and replaces both.
+``commits``
+    The record that names the loads in force (see ``tillstar.plans.commits``). Files of
+    failed or replaced loads stay where they are and are not read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.operators.cleaning import (clean_product_master, parse_transactions, price_rejects,
-                                         priced_products, rejected_lines, valid_lines)
+                                         priced_products, rejected_lines, unpriced_products, valid_lines)
 from tillstar.operators.joins import join_product_master
 from tillstar.operators.latest import latest_per_key
+from tillstar.plans.commits import (BATCH, LIVE_FACT_SQL, SNAPSHOT, CommitLog, Entry, in_force, new_load_id, with_batch,
+                                    with_snapshot, with_year)
 from tillstar.sources.extracts import read_customers, read_pos_transactions, read_products
 
 FACT_SCHEMA = T.StructType([
@@ -76,12 +78,12 @@ def sale_amount(price: str = "product_price", quantity: str = "qty"):
     return (F.col(price) * F.col(quantity)).cast("decimal(18,2)")
 
 
-def fact_rows(joined: DataFrame) -> DataFrame:
-    """One fact row per joined line; nothing is deduplicated."""
+def fact_rows(joined: DataFrame, *extra: Column) -> DataFrame:
+    """One fact row per joined line, with the extra columns; nothing is deduplicated."""
     amount = sale_amount()
     return joined.select(
         amount.alias("sales"), "product_id", "supplier_id", F.to_date("order_time").alias("order_date"),
-        "store_id", "customer_id", "order_id", F.col("qty").alias("quantity"), amount.alias("total_sale"))
+        "store_id", "customer_id", "order_id", F.col("qty").alias("quantity"), amount.alias("total_sale"), *extra)
 
 
 def joined_lines(pos: DataFrame, customers: DataFrame, products: DataFrame,
@@ -128,112 +130,162 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = CommitLog(spark, self.path("commits"))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def _read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """A stored table with all loads, whether they count or not; empty if nothing was written yet."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(self.path(table))
+            return reader.parquet(self.path(table))
         except AnalysisException as error:
             if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def write_dimension(self, joined: DataFrame, kind: str, batch_id: int, run_no: int = 0) -> None:
-        """Upsert one dimension with a batch's joined rows (its own partition, replaced on replay)."""
+    def _write(self, rows: DataFrame, table: str, load_id: str, *partitions: str) -> None:
+        rows.write.partitionBy(*partitions).parquet(f"{self.path(table)}/load_id={load_id}")
+
+    def write_dimension(self, joined: DataFrame, kind: str, load_id: str, run_no: int = 0) -> None:
+        """Write a load's latest row per key of one dimension."""
         dim = DIMENSIONS[kind]
-        (dimension_candidates(joined, dim, run_no)
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(dim.name)))
+        self._write(dimension_candidates(joined, dim, run_no), dim.name, load_id)
 
-    def write_dimensions(self, joined: DataFrame, batch_id: int, run_no: int = 0) -> None:
-        """Upsert all five dimensions; the writes are independent, so they run as concurrent jobs."""
+    def write_dimensions(self, joined: DataFrame, load_id: str, run_no: int = 0) -> None:
+        """Write all five dimensions; the writes are independent, so they run as concurrent jobs."""
         with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-            futures = [pool.submit(self.write_dimension, joined, kind, batch_id, run_no) for kind in DIMENSIONS]
+            futures = [pool.submit(self.write_dimension, joined, kind, load_id, run_no) for kind in DIMENSIONS]
             for future in futures:
                 future.result()
 
-    def write_facts(self, facts: DataFrame, batch_id: int) -> None:
-        (facts.withColumn("sale_year", F.year("order_date")).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_year", "batch_id").parquet(self.path("fact_sales")))
+    def write_facts(self, facts: DataFrame, batch_id: int, load_id: str) -> None:
+        self._write(facts.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("sale_year", F.year("order_date")),
+                    "fact_sales", load_id, "sale_year")
 
-    def write_quarantine(self, lines: DataFrame | None, products: DataFrame | None, batch_id: int) -> None:
+    def write_quarantine(self, lines: DataFrame | None, products: DataFrame | None, load_id: str) -> None:
         for table, rows in (("quarantine_lines", lines), ("quarantine_products", products)):
             if rows is not None:
-                (rows.withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(self.path(table)))
+                self._write(rows, table, load_id)
 
-    def stage(self, joined: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch's joined rows once and read them back.
+    def stage(self, joined: DataFrame, load_id: str) -> DataFrame:
+        """Write a load's joined rows once and read them back.
 
         The six table writes then read the staged files instead of repeating
         both joins, and a lost executor re-reads files rather than recomputing
-        the join lineage. Each batch has its own folder, so a long-running
-        stream never lists earlier batches' files, and a replay replaces it.
+        the join lineage. Each load has its own folder, so a long-running
+        stream never lists earlier loads' files.
         """
-        path = f"{self.path('staging_joined')}/batch_id={batch_id}"
-        joined.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self._write(joined, "staging_joined", load_id)
+        return self.spark.read.parquet(f"{self.path('staging_joined')}/load_id={load_id}")
+
+    def commit_batch(self, batch_id: int, load_id: str) -> None:
+        """Let a load's files count, in place of what the warehouse had of the batch."""
+        version, entries = self.log.latest()
+        self.log.commit(version, with_batch(entries, load_id, batch_id))
 
     def write_batch(self, joined: DataFrame, batch_id: int, run_no: int = 0,
-                    rejected: DataFrame | None = None, bad_products: DataFrame | None = None) -> None:
-        """Write one batch: quarantine and staged join (concurrently), then dimensions, then facts."""
+                    rejected: DataFrame | None = None, bad_products: DataFrame | None = None,
+                    after_dimensions: Callable[[int], None] | None = None, waiting: DataFrame | None = None,
+                    extra: tuple[str, ...] = ()) -> None:
+        """Write one batch: quarantine and staged join (concurrently), dimensions, facts, then the commit.
+
+        Nothing counts before the commit, so a batch that fails midway leaves all tables as they
+        were. ``after_dimensions`` is called with the batch id between dimensions and facts.
+        ``waiting`` are lines kept for the next batch, ``extra`` columns that facts keep.
+        """
+        load_id = new_load_id()
         with ThreadPoolExecutor(max_workers=2) as pool:
-            quarantine = pool.submit(self.write_quarantine, rejected, bad_products, batch_id)
-            staged = self.stage(joined, batch_id)
+            quarantine = pool.submit(self.write_quarantine, rejected, bad_products, load_id)
+            staged = self.stage(joined, load_id)
             quarantine.result()
-        self.write_dimensions(staged, batch_id, run_no)
-        self.write_facts(fact_rows(staged), batch_id)
+        self.write_dimensions(staged, load_id, run_no)
+        if after_dimensions is not None:
+            after_dimensions(batch_id)
+        self.write_facts(fact_rows(staged, *map(F.col, extra)), batch_id, load_id)
+        if waiting is not None:
+            self._write(waiting, "waiting_lines", load_id)
+        self.commit_batch(batch_id, load_id)
+
+    def waiting_lines(self, before_batch: int, schema: T.StructType) -> DataFrame:
+        """The lines that the latest batch before the given one left waiting."""
+        earlier = [e for e in self.log.latest()[1] if e.kind == BATCH and e.batch_id < before_batch]
+        last = max(earlier, key=lambda e: e.batch_id).load_id if earlier else ""
+        stored = self._read("waiting_lines", T.StructType([*schema, T.StructField("load_id", T.StringType())]))
+        return stored.where(F.col("load_id") == last).drop("load_id")
 
     def fact(self, years: list[int] | None = None) -> DataFrame:
         """The stored fact rows; with ``years``, only those sale-year partitions are listed and read."""
-        stored = self._read("fact_sales", FACT_SCHEMA)
-        if years is not None and "sale_year" in stored.columns:
+        stored = self.fact_with_partitions()
+        if years is not None:
             stored = stored.where(F.col("sale_year").isin(list(years)))
         return stored.select(*FACT_COLUMNS)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a load with this batch id has begun to write facts or dimensions."""
-        return any(self._exists(table) and not self._read(table).where(F.col("batch_id") == batch_id).isEmpty()
-                   for table in ("fact_sales", *(dim.name for dim in DIMENSIONS.values())))
+        """Whether a load of this batch is in force."""
+        return any(entry.batch_id == batch_id for entry in self.log.latest()[1])
 
-    def fact_with_partitions(self) -> DataFrame:
-        return self._read("fact_sales")
+    def fact_with_partitions(self, *extra: T.StructField) -> DataFrame:
+        """The stored fact rows with their batch_id and sale_year, and extra columns that a load kept."""
+        schema = T.StructType([*FACT_SCHEMA, *extra, T.StructField("batch_id", T.LongType()), T.StructField("load_id", T.StringType()),
+                               T.StructField("sale_year", T.IntegerType())])
+        return self._read("fact_sales", schema).where(in_force(self.log.latest()[1])).drop("load_id")
 
-    def dimension(self, kind: str) -> DataFrame:
+    def live_fact_sql(self) -> str:
+        """The fact table as SQL text that finds the loads in force again at every read."""
+        return LIVE_FACT_SQL.format(facts=self.path("fact_sales"), commits=self.path("commits"))
+
+    def dimension_rows(self, kind: str, entries: list[Entry] | None = None) -> DataFrame:
+        """What each load in force (or each of the given ones) gave a dimension: key, attributes, run_no and seq."""
         dim = DIMENSIONS[kind]
-        stored = self._read(dim.name, None) if self._exists(dim.name) else None
-        if stored is None:
-            return self.spark.createDataFrame([], dim.schema)
-        return dimension_view(stored, dim)
+        schema = T.StructType([*dim.schema, T.StructField("run_no", T.IntegerType()), T.StructField("seq", T.LongType()),
+                               T.StructField("load_id", T.StringType())])
+        entries = self.log.latest()[1] if entries is None else entries
+        return self._read(dim.name, schema).where(in_force(entries, facts=False)).drop("load_id")
 
-    def quarantine_lines(self) -> DataFrame:
-        return self._read("quarantine_lines")
+    def dimension(self, kind: str) -> DataFrame:
+        return dimension_view(self.dimension_rows(kind), DIMENSIONS[kind])
 
-    def _exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
+    def quarantine_lines(self) -> DataFrame:
+        """The set-aside lines of all batches in force, with their batch_id."""
+        batches = [(e.load_id, e.batch_id) for e in self.log.latest()[1] if e.kind == BATCH]
+        loads = self.spark.createDataFrame(batches, "load_id string, batch_id long")
+        return self._read("quarantine_lines").join(F.broadcast(loads), "load_id").drop("load_id")
 
     def rebuild_year(self, facts: DataFrame, year: int) -> None:
         """Replace every stored fact of one sale year with ``facts`` of that year.
 
-        Writes below ``sale_year=Y`` only, so other years are untouched; running
-        it again gives the same files.
+        facts may have a ``batch_id``: the batch that a row came with, which a replay replaces
+        later. Without it, all rows belong to the only batch of the warehouse.
+        """
+        version, entries = self.log.latest()
+        if "batch_id" not in facts.columns:
+            batches = {e.batch_id for e in entries if e.kind == BATCH}
+            if len(batches) > 1:
+                raise ValueError("facts need a batch_id, because the warehouse has several batches")
+            facts = facts.withColumn("batch_id", F.lit(next(iter(batches), 0)).cast("long"))
+        load_id = new_load_id()
+        inside = facts.where((F.col("order_date") >= F.lit(f"{year}-01-01").cast("date"))
+                             & (F.col("order_date") < F.lit(f"{year + 1}-01-01").cast("date")))
+        self._write(inside.withColumn("sale_year", F.lit(year)), "fact_sales", load_id, "sale_year")
+        self.log.commit(version, with_year(entries, load_id, year))
+
+    def compact(self) -> None:
+        """Merge what all loads left into one snapshot: a row per dimension key, and facts in fewer files.
+
+        Readers get the same rows before and after. A later replay of a merged batch reads the
+        separate loads again, until the next snapshot.
         """
-        (facts.where((F.col("order_date") >= F.lit(f"{year}-01-01").cast("date"))
-                     & (F.col("order_date") < F.lit(f"{year + 1}-01-01").cast("date")))
-         .withColumn("batch_id", F.lit(0))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id")
-         .parquet(f"{self.path('fact_sales')}/sale_year={year}"))
+        version, entries = self.log.latest()
+        if not entries or [e.kind for e in entries if not e.merged] == [SNAPSHOT]:
+            return
+        load_id = new_load_id()
+        for kind, dim in DIMENSIONS.items():
+            self._write(latest_per_key(self.dimension_rows(kind), dim.key, dim.attrs, RANK_COLUMNS), dim.name, load_id)
+        facts = self.spark.sql("SELECT /*+ REBALANCE(sale_year) */ * FROM {facts}", facts=self.fact_with_partitions())
+        self._write(facts, "fact_sales", load_id, "sale_year")
+        self.log.commit(version, with_snapshot(entries, load_id))
 
 
 def load_extracts(spark: SparkSession, pos: DataFrame, customers: DataFrame, products: DataFrame,
@@ -248,7 +300,8 @@ def load_extracts(spark: SparkSession, pos: DataFrame, customers: DataFrame, pro
     clean = clean_master if clean_master is not None else clean_product_master(products)
     joined = join_product_master(valid_lines(parsed), customers, priced_products(clean))
     wh = Warehouse(spark, target_dir)
-    wh.write_batch(joined, batch_id, run_no, rejected=rejected_lines(parsed), bad_products=price_rejects(products))
+    bad = price_rejects(products) if clean_master is None else unpriced_products(clean_master)
+    wh.write_batch(joined, batch_id, run_no, rejected=rejected_lines(parsed), bad_products=bad)
     return wh
 
 

@@ -17,13 +17,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.cleaning import (clean_product_master, parse_transactions, price_rejects, priced_products,
                                          rejected_lines, valid_lines)
 from tillstar.operators.joins import JOINED_COLUMNS, join_customers
-from tillstar.plans.master import versioned_master
-from tillstar.plans.warehouse import Warehouse, fact_rows, sale_amount
+from tillstar.plans.master import join_master_at, valid_versions, versions_with_waiting
+from tillstar.plans.warehouse import Warehouse, sale_amount
+from tillstar.session import staged
 from tillstar.sources.extracts import POS_TRANSACTIONS
 
 PRODUCT_COLUMNS = ["product_id", "product_name", "product_price", "supplier_id", "supplier_name", "store_id",
@@ -98,53 +100,27 @@ def stream_join_master(spark: SparkSession, landing_dir: str, customers: DataFra
 def stream_load_warehouse(spark: SparkSession, landing_dir: str, customers: DataFrame, products: DataFrame,
                           checkpoint_dir: str, target_dir: str, files_per_batch: int = 1,
                           after_dimensions: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Load the star schema per micro-batch: quarantine, dimensions, then facts.
+    """Load the star schema per micro-batch: quarantine, dimensions, facts, then the commit.
 
-    Each batch overwrites its own ``batch_id`` partition of every table, so a
-    replayed batch (after a failure, or a rerun on the same checkpoint)
-    replaces its earlier output instead of adding to it. ``after_dimensions``
-    is called with the batch id between the dimension and fact writes.
+    A replayed batch (after a failure, or a rerun on the same checkpoint) takes the
+    place of its earlier output in all tables. ``after_dimensions`` is called with the
+    batch id between the dimension and fact writes.
     """
     wh = Warehouse(spark, target_dir)
     master = priced_products(clean_product_master(products))
-    wh.write_quarantine(None, price_rejects(products), batch_id=-1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_transactions(batch)
         joined = join_customers(valid_lines(parsed), customers).join(
             master.select(*PRODUCT_COLUMNS), "product_id", "inner").select(*JOINED_COLUMNS)
-        wh.write_quarantine(rejected_lines(parsed), None, batch_id)
-        staged = wh.stage(joined, batch_id)
-        wh.write_dimensions(staged, batch_id)
-        if after_dimensions is not None:
-            after_dimensions(batch_id)
-        wh.write_facts(fact_rows(staged), batch_id)
+        wh.write_batch(joined, batch_id, rejected=rejected_lines(parsed),
+                       bad_products=None if batch_id else price_rejects(products), after_dimensions=after_dimensions)
 
     return _run(read_feed(spark, landing_dir, files_per_batch).writeStream
                 .foreachBatch(write).option("checkpointLocation", checkpoint_dir)
                 .trigger(availableNow=True).start())
 
 
-def master_as_seen(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every validly priced master row with the arrival-time interval in which lines meet it."""
-    return versioned_master(products, updates).where(F.col("price_valid"))
-
-
-def join_master_as_seen(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Join lines to the master version in force when each line arrived.
-
-    An equi-join on product id plus an interval condition on ``received_at``;
-    a product has a handful of versions, so the join emits no more than the
-    matching rows.
-    """
-    v = versions.select(*PRODUCT_COLUMNS, "valid_from", "valid_to")
-    cond = ((lines.product_id == v.product_id)
-            & (v.valid_from.isNull() | (v.valid_from <= lines.received_at))
-            & (v.valid_to.isNull() | (lines.received_at < v.valid_to)))
-    return lines.join(v, cond, "inner").select(*[lines[c] for c in lines.columns if c != "product_id"],
-                                               *[v[c] for c in PRODUCT_COLUMNS])
-
-
 def stream_refresh_master(spark: SparkSession, landing_dir: str, customers: DataFrame,
                           products: Callable[[], DataFrame], updates: Callable[[], DataFrame], checkpoint_dir: str, target_dir: str,
                           files_per_batch: int = 1) -> StreamingQuery:
@@ -159,14 +135,44 @@ def stream_refresh_master(spark: SparkSession, landing_dir: str, customers: Data
     wh = Warehouse(spark, target_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = master_as_seen(products(), updates())
+        versions = valid_versions(products(), updates())
         parsed = parse_transactions(batch)
         lines = join_customers(valid_lines(parsed), customers)
-        joined = join_master_as_seen(lines, versions).select(*JOINED_COLUMNS)
-        wh.write_quarantine(rejected_lines(parsed), None, batch_id)
-        staged = wh.stage(joined, batch_id)
-        wh.write_dimensions(staged, batch_id)
-        wh.write_facts(fact_rows(staged), batch_id)
+        joined = join_master_at(lines, versions, "received_at").select(*JOINED_COLUMNS)
+        wh.write_batch(joined, batch_id, rejected=rejected_lines(parsed))
+
+    return _run(read_feed(spark, landing_dir, files_per_batch).writeStream
+                .foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+                .trigger(availableNow=True).start())
+
+
+MATCHED_AT = T.StructField("matched_at", T.TimestampNTZType())
+
+
+def stream_retry_unmatched(spark: SparkSession, landing_dir: str, customers: DataFrame,
+                           products: Callable[[], DataFrame], updates: Callable[[], DataFrame], checkpoint_dir: str,
+                           target_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+    """As stream_refresh_master(), but sales whose product has no valid price yet wait for one.
+
+    Each batch tries the waiting lines again with the master extracts it reads, and hands on
+    those that still meet nothing. What waits is committed together with the batch's facts, so
+    no line is lost or loaded twice when the stream stops. Facts keep ``matched_at``: the arrival
+    of the line, or of the extract that supplied the price.
+    """
+    wh = Warehouse(spark, target_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versions = staged(versions_with_waiting(products(), updates()), "versions")
+        parsed = parse_transactions(batch)
+        fresh = valid_lines(parsed).where("product_id is not null").join(customers.select("customer_id").distinct(), "customer_id",
+                                                                        "left_semi").drop("reject_reason")
+        lines = staged(fresh.unionByName(wh.waiting_lines(batch_id, fresh.schema)), "lines")
+        joined = join_master_at(join_customers(lines, customers), versions, "received_at").withColumn(
+            "matched_at", F.greatest("received_at", "supplied_at"))
+        last = versions.groupBy("product_id").agg(F.max(F.coalesce("valid_to", F.lit("9999-12-31").cast("timestamp_ntz"))).alias("until"))
+        waiting = lines.join(last, "product_id", "left").where("until is null or received_at >= until").select(*lines.columns)
+        wh.write_batch(joined.select(*JOINED_COLUMNS, "matched_at"), batch_id, rejected=rejected_lines(parsed), waiting=waiting,
+                       extra=("matched_at",))
 
     return _run(read_feed(spark, landing_dir, files_per_batch).writeStream
                 .foreachBatch(write).option("checkpointLocation", checkpoint_dir)
