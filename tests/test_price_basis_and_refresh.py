@@ -11,6 +11,7 @@ SQL = {"revenue_at_sale_time_prices": pricing.REVENUE_AT_SALE_TIME_PRICES_SQL,
        "article_prices_across_stores": pricing.ARTICLE_PRICES_ACROSS_STORES_SQL,
        "supplier_price_drift": pricing.SUPPLIER_PRICE_DRIFT_SQL, "overcounted_revenue": pricing.OVERCOUNTED_REVENUE_SQL,
        "customer_cohort_retention": customers.CUSTOMER_COHORT_RETENTION_SQL,
+       "load_product_versions": loads.LOAD_PRODUCT_VERSIONS_SQL,
        "quarterly_warehouse_loads": loads.QUARTERLY_WAREHOUSE_LOADS_SQL}
 
 

@@ -449,6 +449,12 @@ def quarterly_warehouse_loads(spark: SparkSession, source_dir: str) -> DataFrame
                                  new_work_dir(spark, "warehouse"))
 
 
+def load_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loads.load_product_versions(spark, read_pos_transactions(spark, source_dir), read_customers(spark, source_dir),
+                                       read_products(spark, source_dir), read_product_updates(spark, source_dir),
+                                       new_work_dir(spark, "versioned-warehouse"))
+
+
 def refresh_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the warehouse once and write all ten reports from its tables."""
     target = new_work_dir(spark, "warehouse")
