@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import cleaning, quality
 from tillstar.operators.joins import enrich_transactions as _enrich
 from tillstar.plans import (approximate, baskets, customers, declared_star, loads, master, models, pricing,
-                            refresh, reports, restatement)
+                            recommendations, refresh, reports, restatement)
 from tillstar.plans.commits import new_load_id
 from tillstar.plans.warehouse import (DIMENSIONS, Warehouse, fact_from_sources, fact_rows, joined_lines,
                                       load_warehouse as _load, sale_amount, upsert_dimension)
@@ -401,6 +401,14 @@ def line_anomaly_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.line_anomaly_model(_fact(spark, source_dir))
 
 
+def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommendations.recommend_products(_fact(spark, source_dir))
+
+
+def predict_customer_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommendations.customer_return(_fact(spark, source_dir))
+
+
 def price_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.price_change_impact(_fact(spark, source_dir), read_products(spark, source_dir),
                                        read_product_updates(spark, source_dir))
