@@ -7,6 +7,7 @@ import pytest
 from tillstar import jobs
 from tillstar.plans import reports
 from tillstar.plans.warehouse import Warehouse, load_warehouse
+from tillstar.sources.extracts import read_pos_transactions
 
 REPORTS = ["top_revenue_by_day_type", "store_quarterly_growth", "supplier_contribution", "seasonal_product_sales",
            "monthly_revenue_volatility", "top_products_by_quantity", "revenue_rollup", "half_year_product_sales",
@@ -48,3 +49,10 @@ def test_year_partitions_are_pruned(spark, small_dir, tmp_dir):
     full = reports.store_quarterly_growth(wh.fact()).collect()
     pruned = reports.store_quarterly_growth(wh.fact(years=[2017])).collect()
     assert full == pruned
+
+
+def test_tasks_read_small_pieces(spark, small_dir):
+    read_pos_transactions(spark, small_dir)
+    sizes = [spark.conf.get(f"spark.sql.{name}") for name in (
+        "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes", "adaptive.skewJoin.skewedPartitionThresholdInBytes")]
+    assert sizes == ["32MB", "16MB", "32MB"]
