@@ -1,5 +1,7 @@
 """Incremental loads, the year rebuild, surrogate keys, the declared star and paging."""
 
+import re
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tillstar import jobs
 from tillstar.plans import declared_star, loads, warehouse
 from tillstar.plans.master import VERSIONS_SQL
 from tillstar.plans.warehouse import over_load_steps
+from tillstar.sources.extracts import read_customers, read_pos_transactions, read_product_updates, read_products
 
 from compare import _norm, assert_same_rows
 
@@ -174,3 +177,14 @@ def test_replaced_extracts_give_new_answers(spark, small_dir, tmp_dir):
                 f"{source}/{name}.parquet")
         for job in (jobs.customer_rfm, jobs.product_affinity, jobs.approx_top_products):
             assert_same_rows(job(spark, source).collect(), job(spark, f"{tmp_dir}/{half}").collect(), job.__name__)
+
+
+def test_a_quarterly_load_scans_only_its_quarter(spark, small_dir, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(loads, "load_extracts", lambda spark, pos, *rest, **named: loaded.append(pos))
+    pos = read_pos_transactions(spark, small_dir)
+    loads.load_quarter(spark, pos, read_customers(spark, small_dir), read_products(spark, small_dir),
+                       read_product_updates(spark, small_dir), "", 2016 * 4 + 3)
+    plan = loaded[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"received_at#\d+ >= 2016-10-01 .*received_at#\d+ < 2017-01-01", plan)
+    assert loaded[0].count() == pos.where("year(received_at) = 2016 and quarter(received_at) = 4").count() > 0
