@@ -28,6 +28,8 @@ SWITCH_PENALTY = 12.0
 FEATURES = 1 << 15
 # Words of a document that are searched in one go; documents are cut into such blocks.
 BLOCK = 64
+# Text labelled at once; a task's Python process takes up to a hundred times as much memory for it.
+SLICE_BYTES = 1 << 20
 # A word in a script that a language's training text doesn't use.
 EXCLUDED = -1e4
 # Share of a language's training letters from which a script counts as used.
@@ -216,7 +218,7 @@ def identify(docs: DataFrame, model: dict | None, penalty: float = SWITCH_PENALT
 
     fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType()),
               StructField("lang_spans", ArrayType(span))]
-    return with_text_results(docs, fields, compute, max_bytes=4 << 20)
+    return with_text_results(docs, fields, compute, max_bytes=SLICE_BYTES)
 
 
 def held_out(doc_id: str = "doc_id") -> str:
