@@ -127,6 +127,18 @@ def test_dedupe_keeps_one_row_per_arrival_number(spark, tmp_dir):
     assert sorted(r.seq for r in rows) == list(range(1, 15))
 
 
+def test_dedupe_keeps_the_seen_numbers_in_its_checkpoint(spark, tmp_dir):
+    """Made-up copies that come again after a restart, also of a line without a number."""
+    nameless = spark.createDataFrame([(20, "2017-01-06 09:00:00", 1, "1", 1, None, None, T0)], POS_TRANSACTIONS)
+    landing, ckpt, out = (os.path.join(tmp_dir, name) for name in ("landing", "ckpt", "out"))
+    for part in ("seq <= 6", "seq > 4", "seq in (1, 14)"):
+        _lines(spark).where(part).union(nameless).coalesce(1).write.mode("append").parquet(landing)
+        feed.stream_dedupe_redelivered(spark, landing, ckpt, out)
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.seq or 0 for r in rows) == list(range(15))
+    assert sorted(r.seq or 0 for r in spark.read.parquet(f"{ckpt}/seen").collect()) == list(range(15))
+
+
 def test_loads_do_not_depend_on_session_overwrite_mode_or_zone(spark, tmp_dir, masters):
     customers, products = masters
     landing = _land(spark, tmp_dir, [(1, 5), (6, 10), (11, 14)])

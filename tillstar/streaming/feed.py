@@ -8,7 +8,7 @@ so a stopped or failed query resumes exactly where it left off.
 None of these jobs sets a watermark: late lines (sold months before they
 arrive) and redelivered copies must still count, and a watermark would drop
 them. Where state is kept (running totals, seen arrival numbers) it lives in
-the checkpoint's state store.
+the checkpoint.
 """
 
 from __future__ import annotations
@@ -219,13 +219,25 @@ def stream_dedupe_redelivered(spark: SparkSession, landing_dir: str, checkpoint_
                               files_per_batch: int = 1) -> StreamingQuery:
     """Drop redelivered copies (same ``seq``) and keep every distinct line.
 
-    The seen arrival numbers are streaming state in the checkpoint, so a copy
-    is caught however late it comes; no watermark bounds the state, because
-    a bound would let late copies through.
+    The seen arrival numbers are kept in the checkpoint, as a table with a part for each
+    batch, so a copy is caught however late it comes. No watermark bounds them, because a bound
+    would let late copies through. A batch reads only the parts of the table that its own
+    numbers may lie in. The output is partitioned by ``batch_id``.
     """
-    deduped = read_feed(spark, landing_dir, files_per_batch).dropDuplicates(["seq"])
-    return _run(deduped.writeStream.format("parquet").option("path", out_dir)
-                .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    state, schema = f"{checkpoint_dir}/seen", "seq long, batch_id long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        seen = spark.read.schema(schema).parquet(state) if batch_id else spark.createDataFrame([], schema)
+        seen = seen.where(F.col("batch_id") < batch_id).where(F.col("seq").isNull() | F.col("seq").between(low, high))
+        fresh = batch.dropDuplicates(["seq"]).alias("line").join(seen.alias("seen"), F.expr("line.seq <=> seen.seq"), "left_anti")
+        _overwrite_batch(fresh, out_dir, batch_id)
+        written = spark.read.schema(schema).parquet(out_dir).where(F.col("batch_id") == batch_id)
+        _overwrite_batch(written.select("seq"), state, batch_id)
+
+    return _run(read_feed(spark, landing_dir, files_per_batch).writeStream
+                .foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+                .trigger(availableNow=True).start())
 
 
 LATE_LINE_KEYS = ["arrival_date"]
