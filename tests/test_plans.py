@@ -56,3 +56,18 @@ def test_tasks_read_small_pieces(spark, small_dir):
     sizes = [spark.conf.get(f"spark.sql.{name}") for name in (
         "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes", "adaptive.skewJoin.skewedPartitionThresholdInBytes")]
     assert sizes == ["32MB", "16MB", "32MB"]
+
+
+def test_shuffled_pieces_do_not_grow_with_the_rows(spark, small_dir):
+    read_pos_transactions(spark, small_dir)
+    # Small sizes stand in for many rows: a piece is full after a few of them.
+    names = [f"spark.sql.adaptive.{name}" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    saved = {name: spark.conf.get(name) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "1KB")
+        pieces = spark.range(100_000).repartition("id").groupBy("id").count().rdd.getNumPartitions()
+    finally:
+        for name, value in saved.items():
+            spark.conf.set(name, value)
+    assert pieces > 100
